@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each `.sql` file beside the operator modules is named after the job it
+describes and reads the catalogue tables as views under their own names. Tests
+run them in DuckDB and compare with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for pkg in ("cinedex.operators", "cinedex.plans"):
+        for item in resources.files(pkg).iterdir():
+            if item.name.endswith(".sql"):
+                out[item.name[:-4]] = item.read_text()
+    return out
