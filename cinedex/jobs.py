@@ -288,3 +288,57 @@ def document_upsert(spark: SparkSession, path: str) -> DataFrame:
     store = _seeded_store(spark, path, "upsert", with_index=True)
     sync.run_cycle(cat, store)
     return store.documents()
+
+
+# ---------------------------------------------------------------- analysis
+
+from cinedex.operators import analysis  # noqa: E402
+
+
+def corpus_tokens(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.corpus_tokens(_valid_docs(spark, path))
+
+
+def stopword_filter(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.stopword_filter(analysis.corpus_tokens(_valid_docs(spark, path)))
+
+
+def _flat_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    tokens = analysis.stopword_filter(analysis.corpus_tokens(_valid_docs(spark, path), analysis.FLAT_TEXT_FIELDS))
+    return tokens.select("token").distinct()
+
+
+def english_stems(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.english_stems(_flat_vocabulary(spark, path))
+
+
+def russian_stems(spark: SparkSession, path: str) -> DataFrame:
+    en = analysis.english_stems(_flat_vocabulary(spark, path))
+    return analysis.russian_stems(en.select(F.col("term").alias("term_in")).distinct())
+
+
+def _postings(spark: SparkSession, path: str, fields=None) -> DataFrame:
+    return analysis.term_postings(_valid_docs(spark, path), fields)
+
+
+def term_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Builds the inverted index, writes it partitioned by field and returns it as read back."""
+    out = new_workspace(spark, "postings")
+    analysis.write_postings(_postings(spark, path), out)
+    return spark.read.parquet(out).select("field", "term", "id", "element", "tf", "length")
+
+
+def term_statistics(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.term_statistics(_postings(spark, path))
+
+
+def field_statistics(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.field_statistics(_postings(spark, path))
+
+
+def top_terms_per_field(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.top_terms_per_field(analysis.term_statistics(_postings(spark, path)), 100)
+
+
+def distinct_terms_estimate(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.distinct_terms_estimate(_postings(spark, path))
