@@ -342,3 +342,86 @@ def top_terms_per_field(spark: SparkSession, path: str) -> DataFrame:
 
 def distinct_terms_estimate(spark: SparkSession, path: str) -> DataFrame:
     return analysis.distinct_terms_estimate(_postings(spark, path))
+
+
+# ---------------------------------------------------------------- search
+
+from cinedex.operators import search  # noqa: E402
+
+PEOPLE_TITLE_FIELDS = ["actors_names", "writers_names", "title", "description", "genres_names"]
+
+
+def _search_index(spark: SparkSession, path: str, fields=None):
+    docs = _valid_docs(spark, path)
+    return docs, analysis.term_postings(docs, fields)
+
+
+def match_query(spark: SparkSession, path: str) -> DataFrame:
+    """Description match for 'anbelsabel anankane'."""
+    _, postings = _search_index(spark, path, ["description"])
+    return search.match_query(spark, postings, "description", "anbelsabel anankane")
+
+
+def bm25_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """BM25 scores of description hits for 'anbelsabel anankane'."""
+    _, postings = _search_index(spark, path, ["description"])
+    return search.bm25_ranking(spark, postings, "description", "anbelsabel anankane")
+
+
+def fuzzy_expansion(spark: SparkSession, path: str) -> DataFrame:
+    """Description vocabulary within the automatic edit distance of 'anbelsabl ankane'."""
+    _, postings = _search_index(spark, path, ["description"])
+    return search.fuzzy_expansion(spark, postings, "description", "anbelsabl ankane")
+
+
+def fuzzy_match(spark: SparkSession, path: str) -> DataFrame:
+    _, postings = _search_index(spark, path, ["description"])
+    return search.fuzzy_match(spark, postings, "description", "anbelsabl ankane")
+
+
+def multi_match(spark: SparkSession, path: str) -> DataFrame:
+    """Fuzzy 'anbelsabl' over names, title, description and genres."""
+    _, postings = _search_index(spark, path, PEOPLE_TITLE_FIELDS)
+    return search.multi_match(spark, postings, PEOPLE_TITLE_FIELDS, "anbelsabl", fuzzy=True)
+
+
+def bool_must(spark: SparkSession, path: str) -> DataFrame:
+    """Description must hold 'anankane' and actors_names must hold 'anast'."""
+    _, postings = _search_index(spark, path, ["description", "actors_names"])
+    return search.bool_must(spark, postings, [("description", "anankane"), ("actors_names", "anast")])
+
+
+def nested_match(spark: SparkSession, path: str) -> DataFrame:
+    """Actor entries holding 'anast' or 'anlo'."""
+    _, postings = _search_index(spark, path, ["actors.name"])
+    return search.nested_match(spark, postings, "actors", "Anast Anlo")
+
+
+def all_fields_search(spark: SparkSession, path: str) -> DataFrame:
+    """Free text 'N//A' against every field."""
+    docs, postings = _search_index(spark, path, analysis.FLAT_TEXT_FIELDS)
+    return search.all_fields_search(spark, docs, postings, "N//A")
+
+
+def top_hits(spark: SparkSession, path: str) -> DataFrame:
+    """Top 10 of the description BM25 hits for 'anbelsabel anankane'."""
+    return search.top_hits(bm25_ranking(spark, path), 10)
+
+
+def fuzzy_people_title_search(spark: SparkSession, path: str) -> DataFrame:
+    """Typo-tolerant 'anbelsbael' (a swapped pair) over names, title, description and genres; best ten."""
+    _, postings = _search_index(spark, path, PEOPLE_TITLE_FIELDS)
+    return search.top_hits(search.multi_match(spark, postings, PEOPLE_TITLE_FIELDS, "anbelsbael", fuzzy=True), 10)
+
+
+def actor_name_search(spark: SparkSession, path: str) -> DataFrame:
+    """Films by actor name 'Anast Anlo' within single actor entries; best ten."""
+    _, postings = _search_index(spark, path, ["actors.name"])
+    return search.top_hits(search.nested_match(spark, postings, "actors", "Anast Anlo"), 10)
+
+
+def hits_terms_facet(spark: SparkSession, path: str) -> DataFrame:
+    """Genre facet over description hits of 'anankane'."""
+    docs, postings = _search_index(spark, path, ["description"])
+    hits = search.match_query(spark, postings, "description", "anankane")
+    return reports.terms_facet(docs.join(hits, "id", "left_semi"), 100)

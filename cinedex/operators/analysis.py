@@ -111,20 +111,28 @@ def analyzed_units(docs: DataFrame, fields: list[str] | None = None, stops: list
 
 
 def term_postings(docs: DataFrame, fields: list[str] | None = None, stops: list[str] | None = None,
-                  checkpoint: bool = True) -> DataFrame:
-    """(field, term, id, element, tf, length) for every term occurrence group."""
+                  materialize: bool = True) -> DataFrame:
+    """(field, term, id, element, tf, length) for every term occurrence group.
+
+    With `materialize`, the per-unit token counts, the vocabulary map and the
+    postings are each checkpointed once, so later scans (statistics, searches)
+    never re-run tokenization or the stemmers.
+    """
     units = analyzed_units(docs, fields, stops)
     per_token = (units.select("id", "field", "element", "length", F.explode("tokens").alias("token"))
                  .groupBy("field", "id", "element", "length", "token").agg(F.count(F.lit(1)).alias("tf")))
-    if checkpoint:
+    if materialize:
         per_token = per_token.checkpoint(eager=True)
     flat = per_token.where(is_flat(F.col("field")))
     nested = per_token.where(~is_flat(F.col("field"))).withColumnRenamed("token", "term")
-    mapping = bounded_broadcast(term_map(flat))
-    stemmed = (flat.join(mapping, "token").groupBy("field", "term", "id", "element", "length")
+    mapping = term_map(flat)
+    if materialize:
+        mapping = mapping.checkpoint(eager=True)
+    stemmed = (flat.join(bounded_broadcast(mapping), "token").groupBy("field", "term", "id", "element", "length")
                .agg(F.sum("tf").alias("tf")))
     out = stemmed.unionByName(nested.select("field", "term", "id", "element", "length", "tf"))
-    return out.select("field", "term", "id", "element", F.col("tf").cast("int"), F.col("length").cast("int"))
+    out = out.select("field", "term", "id", "element", F.col("tf").cast("int"), F.col("length").cast("int"))
+    return out.checkpoint(eager=True) if materialize else out
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
