@@ -425,3 +425,48 @@ def hits_terms_facet(spark: SparkSession, path: str) -> DataFrame:
     docs, postings = _search_index(spark, path, ["description"])
     hits = search.match_query(spark, postings, "description", "anankane")
     return reports.terms_facet(docs.join(hits, "id", "left_semi"), 100)
+
+
+# ---------------------------------------------------------------- exports, refresh and audits
+
+from cinedex.plans.export import bulk_actions, write_bulk  # noqa: E402
+from cinedex.plans.postings_store import PostingsStore  # noqa: E402
+
+BULK_CHUNK = 500
+
+
+def bulk_export(spark: SparkSession, path: str) -> DataFrame:
+    """Valid documents as bulk actions in chunks of at most 500, written as one folder."""
+    actions = bulk_actions(_valid_docs(spark, path), BULK_CHUNK).checkpoint(eager=True)
+    write_bulk(actions, new_workspace(spark, "bulk"), BULK_CHUNK)
+    return actions
+
+
+def postings_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Postings of the stored index, refreshed for the documents one incremental cycle sends."""
+    cat = _cat(spark, path)
+    store = _seeded_store(spark, path, "refresh-docs", with_index=True)
+    postings = PostingsStore(spark, new_workspace(spark, "refresh-postings"))
+    postings.write_cycle(store.documents(), 0)
+    result = sync.run_cycle(cat, store)
+    if result.cycle is not None:
+        postings.write_cycle(store.cycle_documents(result.cycle), result.cycle)
+    return postings.postings()
+
+
+def index_drift_audit(spark: SparkSession, path: str) -> DataFrame:
+    from cinedex.operators.drift import index_drift
+    return index_drift(_cat(spark, path), read_table(spark, path, "index_docs"))
+
+
+def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
+    """Process the whole change feed as a stream into a new store; return the documents written."""
+    from cinedex.streaming.sync_stream import change_stream, start_sync_stream
+    apply_conf(spark)
+    root = new_workspace(spark, "stream")
+    store = DocumentStore(spark, f"{root}/target")
+    changes = change_stream(spark, f"{path.rstrip('/')}/row_changes*.parquet")
+    query = start_sync_stream(spark, changes, lambda: load_catalogue(spark, path), store,
+                              f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return store.documents()

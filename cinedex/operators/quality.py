@@ -117,7 +117,7 @@ def strict_mapping(index_docs: DataFrame) -> DataFrame:
             .where(F.size("reasons") > 0))
 
 
-def _typed_fields(v: Column) -> list[Column]:
+def typed_fields(v: Column) -> list[Column]:
     cols = []
     for f in DOCUMENT_FIELDS:
         if f == "imdb_rating":
@@ -139,7 +139,7 @@ def parse_documents(index_docs: DataFrame) -> DataFrame:
     """
     v = F.col("v")
     checked = parsed_bodies(index_docs).select(
-        "doc_id", "indexed_at", strict_mapping_reasons(v).alias("_r"), *_typed_fields(v))
+        "doc_id", "indexed_at", strict_mapping_reasons(v).alias("_r"), *typed_fields(v))
     return checked.where(F.size("_r") == 0).drop("_r")
 
 

@@ -96,9 +96,13 @@ class DocumentStore:
 
     # ------------------------------------------------------------ writes
     def commit(self, checked: DataFrame | None, cursors: dict[str, dt.datetime],
-               deletes: DataFrame | None = None) -> int:
-        """Write one cycle: documents (with `reasons`; empty means valid), deletes, then cursors."""
-        cycle = self.committed_cycle() + 1
+               deletes: DataFrame | None = None, cycle: int | None = None) -> int:
+        """Write one cycle: documents (with `reasons`; empty means valid), deletes, then cursors.
+
+        An explicit `cycle` number (such as a stream's batch id) makes a replay of
+        that cycle overwrite its own folders instead of adding a new cycle.
+        """
+        cycle = self.committed_cycle() + 1 if cycle is None else cycle
         parts = []
         if checked is not None:
             parts.append(checked.select(
