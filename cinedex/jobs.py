@@ -470,3 +470,29 @@ def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
                               f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return store.documents()
+
+
+# ---------------------------------------------------------------- request log and suggestions
+
+from cinedex.plans import requests as request_jobs  # noqa: E402
+from cinedex.plans.suggest import suggest_genres  # noqa: E402
+
+
+def search_request_batch(spark: SparkSession, path: str) -> DataFrame:
+    docs, postings = _search_index(spark, path)
+    return request_jobs.search_request_batch(spark, read_table(spark, path, "search_requests"), docs, postings)
+
+
+def zero_hit_requests(spark: SparkSession, path: str) -> DataFrame:
+    docs, postings = _search_index(spark, path)
+    return request_jobs.zero_hit_requests(spark, read_table(spark, path, "search_requests"), docs, postings)
+
+
+def popular_query_terms(spark: SparkSession, path: str) -> DataFrame:
+    apply_conf(spark)
+    return request_jobs.popular_query_terms(read_table(spark, path, "search_requests"), 50)
+
+
+def genre_suggestion(spark: SparkSession, path: str) -> DataFrame:
+    docs, postings = _search_index(spark, path, ["title", "description"])
+    return suggest_genres(docs, postings, 3)
