@@ -352,7 +352,8 @@ PEOPLE_TITLE_FIELDS = ["actors_names", "writers_names", "title", "description",
 
 
 def _search_index(spark: SparkSession, path: str, fields=None):
-    docs = _valid_docs(spark, path)
+    """Validated documents (materialized once, as later steps read them again) and their postings."""
+    docs = _valid_docs(spark, path).checkpoint(eager=True)
     return docs, analysis.term_postings(docs, fields)
 
 

@@ -94,7 +94,7 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
     q = qterms.select("qkey", "field", "qterm", allowed_edits(F.col("qterm")).alias("k"))
     qv = q.select("*", F.explode(_variants("qterm")).alias("x")).where(F.col("x.d") <= F.col("k")).select(
         "qkey", "field", "qterm", "k", F.col("x.v").alias("variant"))
-    needed = qv.select("field").distinct()
+    needed = qterms.select("field").distinct()
     vocab = vocabulary.join(F.broadcast(needed), "field", "left_semi")
     vv = vocab.select("field", "term", F.explode(_variants("term")).alias("x")).where(
         (F.col("x.d") == 0) | ((F.col("x.d") == 1) & (F.char_length("x.v") >= 2))
@@ -105,6 +105,8 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
              .where((F.col("dv") <= F.col("k"))
                     & (F.abs(F.char_length("term") - F.char_length("qterm")) <= F.col("k")))
              .select("qkey", "field", "qterm", "k", "term").distinct())
+    # Candidates are read twice below; materialize them once (they are few: pruned by deletion variants).
+    cands = cands.checkpoint(eager=True)
     pairs = cands.select("qterm", "term").distinct()
     scored = pairs.select("qterm", "term", osa_distance_udf("qterm", "term").alias("edits"))
     within = cands.join(scored, ["qterm", "term"]).where(F.col("edits") <= F.col("k"))
@@ -115,8 +117,9 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
 
 # ------------------------------------------------------------------ scoring
 
-def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] | None = None) -> DataFrame:
-    """(qkey, field, field_order, id, score, matched, entries) for every clause hit.
+def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] | None = None,
+                  with_matched: bool = False) -> DataFrame:
+    """(qkey, field, field_order, id, score, entries[, matched]) for every clause hit.
 
     The analyzed query terms and their expansions are materialized once; their
     row count bounds every query-side table (at most MAX_EXPANSIONS + 1 rows per
@@ -155,12 +158,17 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
                                         "units", "avg_length", "df_star")), ["field", "term"])
     contrib = contrib.select("qkey", "field", "field_order", "id", "element", "qterm",
                              (F.col("n") * F.col("weight") * idf * tfn).alias("s"))
-    per_unit = contrib.groupBy("qkey", "field", "field_order", "id", "element").agg(
-        F.sum("s").alias("s"), F.collect_set("qterm").alias("qterms"))
-    return per_unit.groupBy("qkey", "field", "field_order", "id").agg(
-        F.avg("s").alias("score"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("qterms")))).alias("matched"),
-        F.count(F.lit(1)).cast("int").alias("entries"))
+    # One shuffle on (qkey, id): the unit, field and best-field aggregates that follow all group by
+    # supersets of it, so none of them shuffles again.
+    contrib = contrib.repartition("qkey", "id")
+    per_unit = contrib.groupBy("qkey", "field", "field_order", "id", "element").agg(F.sum("s").alias("s"))
+    per_field = per_unit.groupBy("qkey", "field", "field_order", "id").agg(
+        F.avg("s").alias("score"), F.count(F.lit(1)).cast("int").alias("entries"))
+    if with_matched:
+        matched = contrib.groupBy("qkey", "field", "field_order", "id").agg(
+            F.count_distinct("qterm").cast("int").alias("matched"))
+        per_field = per_field.join(matched, ["qkey", "field", "field_order", "id"])
+    return per_field
 
 
 def _by_query_term():
@@ -182,8 +190,8 @@ def _single(spark, rows):
 
 
 def match_query(spark: SparkSession, postings: DataFrame, field: str, text: str) -> DataFrame:
-    scored = score_clauses(_single(spark, [(field, text, False, 0)]), postings)
-    return scored.select("id", F.col("matched").cast("int"))
+    scored = score_clauses(_single(spark, [(field, text, False, 0)]), postings, with_matched=True)
+    return scored.select("id", "matched")
 
 
 def bm25_ranking(spark: SparkSession, postings: DataFrame, field: str, text: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each relational job equals its reference SQL, run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from cinedex import jobs
@@ -9,9 +11,12 @@ from helpers import bag, duckdb_views
 SQL = reference_sql()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    path = f"{data_dir}/sf0.01"
+def test_job_matches_reference_sql(spark, data_dir, name, folder):
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
     con = duckdb_views(path)
     cur = con.execute(SQL[name])
     expected = cur.fetchall()
