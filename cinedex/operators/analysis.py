@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions.stemmers import english_stem_udf, russian_stem_udf
 from cinedex.functions.text import russian_stop_words, stop_words, words, words_of_list
-from cinedex.operators.joins import bounded_broadcast
+from cinedex.operators.joins import lookup_join
 from cinedex.operators.ranking import top_k_per_group
 
 FLAT_TEXT_FIELDS = ["title", "description", "filmwork_type", "genres_names", "directors_names", "actors_names",
@@ -128,8 +128,9 @@ def term_postings(docs: DataFrame, fields: list[str] | None = None, stops: list[
     mapping = term_map(flat)
     if materialize:
         mapping = mapping.checkpoint(eager=True)
-    stemmed = (flat.join(bounded_broadcast(mapping), "token").groupBy("field", "term", "id", "element", "length")
-               .agg(F.sum("tf").alias("tf")))
+    # Common words are hot keys of this join: they are split off and joined through a broadcast.
+    joined = lookup_join(flat, mapping.withColumnRenamed("token", "_token"), "token", "_token")
+    stemmed = (joined.groupBy("field", "term", "id", "element", "length").agg(F.sum("tf").alias("tf")))
     out = stemmed.unionByName(nested.select("field", "term", "id", "element", "length", "tf"))
     out = out.select("field", "term", "id", "element", F.col("tf").cast("int"), F.col("length").cast("int"))
     return out.checkpoint(eager=True) if materialize else out

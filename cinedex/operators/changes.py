@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinedex.operators.joins import bounded_broadcast
+from cinedex.operators.joins import lookup_join
 from cinedex.schema import FEEDS
 from cinedex.sources.tables import Catalogue
 
@@ -114,8 +114,9 @@ def cursor_advance(cursors: DataFrame, marks: DataFrame) -> DataFrame:
 def films_reached(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFrame:
     """Films (id, updated_at) present in film_work and reached by the changed keys of a feed.
 
-    The changed keys are broadcast when provably small, so a hot key (one genre or
-    placeholder person linked to a large share of films) never lands in one task.
+    The changed keys are broadcast when provably small; otherwise hot keys (one
+    genre or placeholder person linked to a large share of films) are split off,
+    so a hot key never lands in one task.
     """
     films = cat.film_work
     keys = changed_keys.select(F.col("id").alias("_k"))
@@ -124,7 +125,7 @@ def films_reached(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFr
         film_key = "_k"
     else:
         links = _table(cat, feed.link).select(feed.link_film, feed.link_key)
-        hit = links.join(bounded_broadcast(keys), F.col(feed.link_key) == F.col("_k"), "left_semi")
+        hit = lookup_join(links, keys.distinct(), feed.link_key, "_k", "left_semi")
         film_key = feed.link_film
     return films.join(hit, films.id == hit[film_key], "left_semi").select("id", "updated_at")
 
@@ -150,6 +151,5 @@ def custom_feed(feed_rows: DataFrame, key: str, timestamp: str, links: DataFrame
                 link_key: str, film_work: DataFrame, cursor: dt.datetime | None) -> DataFrame:
     """Films linked to rows of any further table changed after a cursor."""
     changed = feed_rows.where(changed_after(F.col(timestamp), cursor)).select(F.col(key).alias("_k"))
-    hit = links.select(link_film, link_key).join(bounded_broadcast(changed), F.col(link_key) == F.col("_k"),
-                                                 "left_semi")
+    hit = lookup_join(links.select(link_film, link_key), changed.distinct(), link_key, "_k", "left_semi")
     return film_work.join(hit, film_work.id == hit[link_film], "left_semi").select("id", "updated_at")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinedex.functions.rating import rating_valid, rating_value
-from cinedex.operators.joins import bounded_broadcast
+from cinedex.operators.joins import bounded_broadcast, lookup_join
 from cinedex.schema import DOCUMENT_FIELDS, ENTITY_LISTS, ENTRY_LIST, ROLE_LISTS
 from cinedex.sources.tables import Catalogue
 
@@ -35,9 +35,10 @@ def _credit_entries(person_film_work: DataFrame, person: DataFrame, ids: DataFra
              .where(F.col("role").isin(*ROLE_LISTS) & F.col("person_id").isNotNull())
              .select("film_work_id", "person_id", "role"))
     links = _restrict(links, "film_work_id", ids)
-    people = bounded_broadcast(person.select(F.col("id").alias("pid"), F.col("full_name")))
+    people = person.select(F.col("id").alias("pid"), F.col("full_name"))
     role_list = F.create_map(*[F.lit(x) for kv in ROLE_LISTS.items() for x in kv])
-    return (links.join(people, links.person_id == people.pid)
+    # A placeholder person may hold a large share of all credits: hot keys are split off.
+    return (lookup_join(links, people, "person_id", "pid")
             .select("film_work_id", role_list[F.col("role")].alias("list"),
                     F.struct(F.col("pid").alias("id"), F.col("full_name").alias("name")).alias("entry")))
 

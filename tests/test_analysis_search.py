@@ -101,3 +101,15 @@ def test_ranking_helpers_equal_brute_force(spark):
     ordered = sorted(rows, key=lambda r: (r[2], r[1], r[0]))
     expect = {r[1]: p + 1 for p, r in enumerate(ordered) if r[0] == "hot"}
     assert pos == expect
+
+
+def test_lookup_join_splits_hot_keys_without_changing_the_result(spark):
+    from cinedex.operators.joins import lookup_join
+    # Made-up facts: key k0 holds a third of all rows.
+    facts = spark.createDataFrame([(f"k{0 if i % 3 == 0 else i % 50}", i) for i in range(600)] + [(None, -1)],
+                                  "k string, v int")
+    dim = spark.createDataFrame([(f"k{i}", f"name{i}") for i in range(40)], "dk string, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = facts.join(dim, facts.k == dim.dk, how)
+        split = lookup_join(facts, dim, "k", "dk", how, limit=10, hot_rows=100, max_hot=5)
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
