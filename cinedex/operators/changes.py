@@ -125,7 +125,7 @@ def films_reached(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFr
         film_key = "_k"
     else:
         links = _table(cat, feed.link).select(feed.link_film, feed.link_key)
-        hit = lookup_join(links, keys.distinct(), feed.link_key, "_k", "left_semi")
+        hit = lookup_join(links, keys, feed.link_key, "_k", "left_semi")
         film_key = feed.link_film
     return films.join(hit, films.id == hit[film_key], "left_semi").select("id", "updated_at")
 
@@ -151,5 +151,5 @@ def custom_feed(feed_rows: DataFrame, key: str, timestamp: str, links: DataFrame
                 link_key: str, film_work: DataFrame, cursor: dt.datetime | None) -> DataFrame:
     """Films linked to rows of any further table changed after a cursor."""
     changed = feed_rows.where(changed_after(F.col(timestamp), cursor)).select(F.col(key).alias("_k"))
-    hit = lookup_join(links.select(link_film, link_key), changed.distinct(), link_key, "_k", "left_semi")
+    hit = lookup_join(links.select(link_film, link_key), changed, link_key, "_k", "left_semi")
     return film_work.join(hit, film_work.id == hit[link_film], "left_semi").select("id", "updated_at")

@@ -32,7 +32,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, h
     `facts` (at least `hot_rows` rows each, at most `max_hot` of them) are found
     with a partially aggregated count; their facts join a broadcast of just
     their dimension rows, and all other facts take an ordinary shuffle join.
-    `how` is inner, left, left_semi or left_anti.
+    `how` is inner, left, left_semi or left_anti; for the last two the dimension
+    may repeat keys.
     """
     cond_cols = (F.col(fact_key), F.col(dim_key))
     if dim.limit(limit + 1).count() <= limit:
@@ -43,6 +44,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, h
     if hot.limit(1).count() == 0:
         return facts.join(dim, cond_cols[0] == cond_cols[1], how)
     hot_dim = dim.join(F.broadcast(hot), F.col(dim_key) == F.col("_hot"), "left_semi")
+    if how in ("left_semi", "left_anti"):
+        hot_dim = hot_dim.select(dim_key).distinct()  # at most max_hot rows, as broadcast needs
     hot_facts = facts.join(F.broadcast(hot), F.col(fact_key) == F.col("_hot"), "left_semi")
     cold_facts = facts.join(F.broadcast(hot), F.col(fact_key) == F.col("_hot"), "left_anti")
     return (hot_facts.join(F.broadcast(hot_dim), cond_cols[0] == cond_cols[1], how)
