@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinedex.operators.joins import bounded_broadcast
 from cinedex.schema import CURSORS, DOCUMENT, DOCUMENT_FIELDS
 
 STORED = T.StructType(DOCUMENT.fields + [
@@ -74,11 +75,24 @@ class DocumentStore:
         return rows
 
     def documents(self) -> DataFrame:
-        """Current documents: the newest valid row per id, deletes dropped."""
+        """Current documents: the newest valid row per id, deletes dropped.
+
+        The first committed cycle (a full build, a seed or a compaction) is usually
+        the bulk of the store and later cycles are small. Only the later cycles are
+        resolved with a shuffle; the first is anti-joined with their ids, which are
+        broadcast when provably small, so it is read without being shuffled.
+        """
         valid = self._committed().where(F.col("status") == "valid")
-        latest = valid.groupBy("id").agg(
-            F.max_by(F.struct(*DOCUMENT_FIELDS, "deleted"), "cycle").alias("d"))
-        return latest.where(~F.col("d.deleted")).select(*[F.col(f"d.{f}").alias(f) for f in DOCUMENT_FIELDS])
+        first = valid.agg(F.min("cycle").alias("c")).first()["c"]
+        if first is None:
+            return valid.select(*DOCUMENT_FIELDS)
+        base = valid.where(F.col("cycle") == first)
+        later = valid.where(F.col("cycle") > first)
+        newest = later.groupBy("id").agg(F.max_by(F.struct(*DOCUMENT_FIELDS, "deleted"), "cycle").alias("d")).select(
+            *[F.col(f"d.{f}").alias(f) for f in DOCUMENT_FIELDS], F.col("d.deleted").alias("deleted"))
+        touched = bounded_broadcast(later.select(F.col("id").alias("_t")).distinct())
+        kept = base.join(touched, F.col("id") == F.col("_t"), "left_anti").select(*DOCUMENT_FIELDS, "deleted")
+        return kept.unionByName(newest).where(~F.col("deleted")).select(*DOCUMENT_FIELDS)
 
     def written_since(self, cycle: int) -> DataFrame:
         """Current documents of the ids written (not deleted) in any cycle from `cycle` on."""
