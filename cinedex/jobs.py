@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 
 from cinedex.operators import changes as ch
 from cinedex.operators import documents as docs_op
-from cinedex.operators import quality, reports
+from cinedex.operators import analysis, quality, reports, search
+from cinedex.operators.drift import index_drift
 from cinedex.operators.ranking import global_position
+from cinedex.plans import requests as request_jobs
 from cinedex.plans import sync
+from cinedex.plans.export import bulk_actions, write_bulk
+from cinedex.plans.postings_store import PostingsStore
+from cinedex.plans.suggest import suggest_genres
 from cinedex.plans.store import DocumentStore
 from cinedex.schema import DOCUMENT_FIELDS
-from cinedex.session import apply_conf, new_workspace
+from cinedex.session import apply_conf, materialize, new_workspace
 from cinedex.sources.tables import load_catalogue, read_table
+from cinedex.streaming.sync_stream import change_stream, start_sync_stream
 
 
 def _cat(spark: SparkSession, path: str):
@@ -292,7 +298,6 @@ def document_upsert(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analysis
 
-from cinedex.operators import analysis  # noqa: E402
 
 
 def corpus_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -346,14 +351,13 @@ def distinct_terms_estimate(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- search
 
-from cinedex.operators import search  # noqa: E402
 
 PEOPLE_TITLE_FIELDS = ["actors_names", "writers_names", "title", "description", "genres_names"]
 
 
 def _search_index(spark: SparkSession, path: str, fields=None):
     """Validated documents (materialized once, as later steps read them again) and their postings."""
-    docs = _valid_docs(spark, path).checkpoint(eager=True)
+    docs = materialize(_valid_docs(spark, path))
     return docs, analysis.term_postings(docs, fields)
 
 
@@ -430,15 +434,13 @@ def hits_terms_facet(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports, refresh and audits
 
-from cinedex.plans.export import bulk_actions, write_bulk  # noqa: E402
-from cinedex.plans.postings_store import PostingsStore  # noqa: E402
 
 BULK_CHUNK = 500
 
 
 def bulk_export(spark: SparkSession, path: str) -> DataFrame:
     """Valid documents as bulk actions in chunks of at most 500, written as one folder."""
-    actions = bulk_actions(_valid_docs(spark, path), BULK_CHUNK).checkpoint(eager=True)
+    actions = materialize(bulk_actions(_valid_docs(spark, path), BULK_CHUNK))
     write_bulk(actions, new_workspace(spark, "bulk"), BULK_CHUNK)
     return actions
 
@@ -456,13 +458,11 @@ def postings_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 
 def index_drift_audit(spark: SparkSession, path: str) -> DataFrame:
-    from cinedex.operators.drift import index_drift
     return index_drift(_cat(spark, path), read_table(spark, path, "index_docs"))
 
 
 def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
     """Process the whole change feed as a stream into a new store; return the documents written."""
-    from cinedex.streaming.sync_stream import change_stream, start_sync_stream
     apply_conf(spark)
     root = new_workspace(spark, "stream")
     store = DocumentStore(spark, f"{root}/target")
@@ -475,8 +475,6 @@ def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- request log and suggestions
 
-from cinedex.plans import requests as request_jobs  # noqa: E402
-from cinedex.plans.suggest import suggest_genres  # noqa: E402
 
 
 def search_request_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from cinedex.functions.stemmers import english_stem_udf, russian_stem_udf
 from cinedex.functions.text import russian_stop_words, stop_words, words, words_of_list
 from cinedex.operators.joins import lookup_join
 from cinedex.operators.ranking import top_k_per_group
+from cinedex.session import materialize as materialize_df
 
 FLAT_TEXT_FIELDS = ["title", "description", "filmwork_type", "genres_names", "directors_names", "actors_names",
                     "writers_names"]
@@ -122,18 +123,18 @@ def term_postings(docs: DataFrame, fields: list[str] | None = None, stops: list[
     per_token = (units.select("id", "field", "element", "length", F.explode("tokens").alias("token"))
                  .groupBy("field", "id", "element", "length", "token").agg(F.count(F.lit(1)).alias("tf")))
     if materialize:
-        per_token = per_token.checkpoint(eager=True)
+        per_token = materialize_df(per_token)
     flat = per_token.where(is_flat(F.col("field")))
     nested = per_token.where(~is_flat(F.col("field"))).withColumnRenamed("token", "term")
     mapping = term_map(flat)
     if materialize:
-        mapping = mapping.checkpoint(eager=True)
+        mapping = materialize_df(mapping)
     # Common words are hot keys of this join: they are split off and joined through a broadcast.
     joined = lookup_join(flat, mapping.withColumnRenamed("token", "_token"), "token", "_token")
     stemmed = (joined.groupBy("field", "term", "id", "element", "length").agg(F.sum("tf").alias("tf")))
     out = stemmed.unionByName(nested.select("field", "term", "id", "element", "length", "tf"))
     out = out.select("field", "term", "id", "element", F.col("tf").cast("int"), F.col("length").cast("int"))
-    return out.checkpoint(eager=True) if materialize else out
+    return materialize_df(out) if materialize else out
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinedex.session import materialize
+
 # Largest side, in rows, that is ever broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 # A key with at least this many rows on the large side is hot.
@@ -39,8 +41,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, h
     if dim.limit(limit + 1).count() <= limit:
         return facts.join(F.broadcast(dim), cond_cols[0] == cond_cols[1], how)
     counts = facts.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_hot)
-           .select(F.col(fact_key).alias("_hot")).checkpoint(eager=True))
+    hot = materialize(counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_hot)
+                      .select(F.col(fact_key).alias("_hot")))
     if hot.limit(1).count() == 0:
         return facts.join(dim, cond_cols[0] == cond_cols[1], how)
     hot_dim = dim.join(F.broadcast(hot), F.col(dim_key) == F.col("_hot"), "left_semi")

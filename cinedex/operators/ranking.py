@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinedex.session import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in a total order over the whole DataFrame.
@@ -13,7 +15,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     placement is fixed; each partition's size is counted (one small row per
     partition) and turned into an offset. No step gathers all rows in one task.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mono"))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

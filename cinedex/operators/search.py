@@ -26,6 +26,7 @@ from cinedex.functions.text import stop_words, words
 from cinedex.operators.analysis import FLAT_TEXT_FIELDS, NESTED_FIELDS, is_flat, term_map
 from cinedex.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from cinedex.operators.ranking import top_k_per_group
+from cinedex.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -106,7 +107,7 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
                     & (F.abs(F.char_length("term") - F.char_length("qterm")) <= F.col("k")))
              .select("qkey", "field", "qterm", "k", "term").distinct())
     # Candidates are read twice below; materialize them once (they are few: pruned by deletion variants).
-    cands = cands.checkpoint(eager=True)
+    cands = materialize(cands)
     pairs = cands.select("qterm", "term").distinct()
     scored = pairs.select("qterm", "term", osa_distance_udf("qterm", "term").alias("edits"))
     within = cands.join(scored, ["qterm", "term"]).where(F.col("edits") <= F.col("k"))
@@ -125,7 +126,7 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
     row count bounds every query-side table (at most MAX_EXPANSIONS + 1 rows per
     query term), which decides whether those tables are broadcast.
     """
-    qt = query_terms(clause_df, stops).checkpoint(eager=True)
+    qt = materialize(query_terms(clause_df, stops))
     query_rows = qt.count()
     small = query_rows * (MAX_EXPANSIONS + 1) <= BROADCAST_ROW_LIMIT
     side = F.broadcast if small else (lambda d: d)
@@ -138,8 +139,8 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
         fuzzy_fields = fuzzy_q.select("field").distinct()
         vocabulary = postings.join(F.broadcast(fuzzy_fields), "field", "left_semi").select("field", "term").distinct()
         expanded = exact.unionByName(fuzzy_expansions(fuzzy_q, vocabulary, query_side=side))
-    expanded = (expanded.join(qt.select("qkey", "field", "qterm", "field_order", "n"), ["qkey", "field", "qterm"])
-                .checkpoint(eager=True))
+    expanded = materialize(expanded.join(qt.select("qkey", "field", "qterm", "field_order", "n"),
+                                         ["qkey", "field", "qterm"]))
 
     needed_terms = side(expanded.select("field", "term").distinct())
     hits = postings.join(needed_terms, ["field", "term"])

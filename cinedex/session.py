@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and partial aggregation. Shuffle partitions stay a cluster choice.
@@ -57,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/cinedex-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once to the shared checkpoint folder and return it with its lineage cut.
+
+    Used where a frame is read more than once, so that tokenizing, stemming or a
+    document build is never re-run; the folder is set from the session first.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
