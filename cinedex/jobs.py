@@ -53,6 +53,18 @@ def _seeded_store(spark: SparkSession, path: str, name: str, with_index: bool =
     return store
 
 
+# ---------------------------------------------------------------- sources
+
+def source_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Rows read from each catalogue table with its fixed schema."""
+    cat = _cat(spark, path)
+    out = None
+    for name in ("film_work", "person", "genre", "person_film_work", "genre_film_work"):
+        part = getattr(cat, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------- documents
 
 def film_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -220,8 +232,8 @@ def affected_films(spark: SparkSession, path: str) -> DataFrame:
 def films_by_update_time(spark: SparkSession, path: str) -> DataFrame:
     cat = _cat(spark, path)
     cursors = _cursors(spark, path)
-    films = (ch.fanout(cat, ch.PERSON_FEED, cursors.get("person_data"))
-             .unionByName(ch.fanout(cat, ch.GENRE_FEED, cursors.get("genre_data"))).distinct())
+    films = docs_op.distinct_films(ch.fanout(cat, ch.PERSON_FEED, cursors.get("person_data"))
+                                   .unionByName(ch.fanout(cat, ch.GENRE_FEED, cursors.get("genre_data"))))
     return global_position(films, [F.asc_nulls_last("updated_at"), F.asc("id")]).withColumn(
         "position", F.col("position").cast("long"))
 

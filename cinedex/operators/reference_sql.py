@@ -218,9 +218,18 @@ SELECT {_DOC_COLUMNS} FROM docs WHERE len(reasons) = 0 AND id IN (
 FULL_DOCUMENT_BUILD_SQL = VALID_DOCUMENTS_SQL
 
 
+SOURCE_SCAN_SQL = """
+SELECT 'film_work' AS "table", count(*) AS rows FROM film_work
+UNION ALL SELECT 'person', count(*) FROM person
+UNION ALL SELECT 'genre', count(*) FROM genre
+UNION ALL SELECT 'person_film_work', count(*) FROM person_film_work
+UNION ALL SELECT 'genre_film_work', count(*) FROM genre_film_work"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL keyed by job name."""
     return {
+        "source_scan": SOURCE_SCAN_SQL,
         "film_documents": FILM_DOCUMENTS_SQL,
         "full_document_build": FULL_DOCUMENT_BUILD_SQL,
         "record_validation": RECORD_VALIDATION_SQL,
