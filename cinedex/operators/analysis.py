@@ -105,9 +105,8 @@ def analyzed_units(docs: DataFrame, fields: list[str] | None = None, stops: list
     """Units with stop words removed from flat fields: (id, field, element, tokens, length)."""
     stops = stop_words() if stops is None else stops
     units = field_units(docs, fields)
-    stop_arr = F.array(*[F.lit(s) for s in stops])
-    kept = F.when(is_flat(F.col("field")), F.filter("tokens", lambda t: ~F.array_contains(stop_arr, t))
-                  ).otherwise(F.col("tokens"))
+    # `isin` over literals compiles to a hash-set lookup per token.
+    kept = F.when(is_flat(F.col("field")), F.filter("tokens", lambda t: ~t.isin(*stops))).otherwise(F.col("tokens"))
     return units.select("id", "field", "element", kept.alias("tokens")).withColumn("length", F.size("tokens"))
 
 

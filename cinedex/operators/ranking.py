@@ -36,15 +36,21 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: Column | int,
-                    name: str = "position", salt_buckets: int = 32, salt_key: str | None = None) -> DataFrame:
+                    name: str = "position", salt_buckets: int = 32, salt_key: str | None = None,
+                    slice_col: str | None = None) -> DataFrame:
     """The first k rows of each group, with a 1-based position.
 
     A hot group is first cut to k rows inside each of `salt_buckets` slices (hashed
     on `salt_key`), so no task ever sorts more than one slice of a group; the
     survivors (at most salt_buckets * k per group) are then ranked per group.
+    `slice_col` names a slice column the frame already carries (and is usually
+    partitioned by, together with the group), so the first cut needs no shuffle.
     """
     k_col = F.lit(k) if isinstance(k, int) else k
-    if salt_key is not None and salt_buckets > 1:
+    if slice_col is not None:
+        w1 = Window.partitionBy(*group, slice_col).orderBy(*order)
+        df = df.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k_col).drop("_r", slice_col)
+    elif salt_key is not None and salt_buckets > 1:
         sliced = df.withColumn("_slice", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(salt_buckets)))
         w1 = Window.partitionBy(*group, "_slice").orderBy(*order)
         df = sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k_col).drop("_r", "_slice")

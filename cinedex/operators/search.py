@@ -119,12 +119,20 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
 # ------------------------------------------------------------------ scoring
 
 def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] | None = None,
-                  with_matched: bool = False) -> DataFrame:
+                  with_matched: bool = False, extra: DataFrame | None = None,
+                  slices: int | None = None) -> DataFrame:
     """(qkey, field, field_order, id, score, entries[, matched]) for every clause hit.
 
     The analyzed query terms and their expansions are materialized once; their
     row count bounds every query-side table (at most MAX_EXPANSIONS + 1 rows per
     query term), which decides whether those tables are broadcast.
+
+    `extra` adds precomputed contributions (qkey, field, field_order, id,
+    element, qterm, s) to the same aggregation. With `slices`, contributions are
+    partitioned on (qkey, hash of id modulo slices) instead of (qkey, id), and the
+    output keeps that `_slice` column: a per-query top-k can then make its first
+    cut per slice without another shuffle. This suits batches of many queries;
+    a single query spreads best over (qkey, id).
     """
     qt = materialize(query_terms(clause_df, stops))
     query_rows = qt.count()
@@ -159,16 +167,22 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
                                         "units", "avg_length", "df_star")), ["field", "term"])
     contrib = contrib.select("qkey", "field", "field_order", "id", "element", "qterm",
                              (F.col("n") * F.col("weight") * idf * tfn).alias("s"))
-    # One shuffle on (qkey, id): the unit, field and best-field aggregates that follow all group by
-    # supersets of it, so none of them shuffles again.
-    contrib = contrib.repartition("qkey", "id")
-    per_unit = contrib.groupBy("qkey", "field", "field_order", "id", "element").agg(F.sum("s").alias("s"))
-    per_field = per_unit.groupBy("qkey", "field", "field_order", "id").agg(
-        F.avg("s").alias("score"), F.count(F.lit(1)).cast("int").alias("entries"))
+    if extra is not None:
+        contrib = contrib.unionByName(extra.select("qkey", "field", "field_order", "id", "element", "qterm", "s"))
+    # One shuffle on (qkey, id) or (qkey, slice): the unit, field and best-field aggregates that follow
+    # all group by supersets of it, so none of them shuffles again.
+    if slices:
+        contrib = contrib.withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+        contrib = contrib.repartition("qkey", "_slice")
+        keys = ["qkey", "_slice", "field", "field_order", "id"]
+    else:
+        contrib = contrib.repartition("qkey", "id")
+        keys = ["qkey", "field", "field_order", "id"]
+    per_unit = contrib.groupBy(*keys, "element").agg(F.sum("s").alias("s"))
+    per_field = per_unit.groupBy(*keys).agg(F.avg("s").alias("score"), F.count(F.lit(1)).cast("int").alias("entries"))
     if with_matched:
-        matched = contrib.groupBy("qkey", "field", "field_order", "id").agg(
-            F.count_distinct("qterm").cast("int").alias("matched"))
-        per_field = per_field.join(matched, ["qkey", "field", "field_order", "id"])
+        matched = contrib.groupBy(*keys).agg(F.count_distinct("qterm").cast("int").alias("matched"))
+        per_field = per_field.join(matched, keys)
     return per_field
 
 
