@@ -92,13 +92,16 @@ def russian_stems(terms: DataFrame, ru_stops: list[str] | None = None) -> DataFr
     return cyr.select("term_in", russian_stem_udf("term_in").alias("term"))
 
 
-def term_map(tokens: DataFrame) -> DataFrame:
-    """(token, term): the full flat-field chain for each distinct token."""
-    vocab = tokens.select("token").distinct()
-    en = english_stems(vocab)
-    ru = russian_stems(en.select(F.col("term").alias("term_in")).distinct())
-    return (en.join(ru.withColumnRenamed("term", "ru"), en.term == ru.term_in, "left")
-            .select("token", F.coalesce("ru", "term").alias("term")))
+def term_map(tokens: DataFrame, ru_stops: list[str] | None = None) -> DataFrame:
+    """(token, term): the full flat-field chain for each distinct token.
+
+    The Russian stemmer runs on the English stemmer's output in the same stage,
+    for terms holding a Cyrillic letter and not a Russian stop word.
+    """
+    ru_stops = russian_stop_words() if ru_stops is None else ru_stops
+    en = english_stems(tokens.select("token").distinct())
+    russian = F.col("term").rlike(_CYRILLIC) & ~F.col("term").isin(*ru_stops)
+    return en.select("token", F.when(russian, russian_stem_udf("term")).otherwise(F.col("term")).alias("term"))
 
 
 def analyzed_units(docs: DataFrame, fields: list[str] | None = None, stops: list[str] | None = None) -> DataFrame:
