@@ -71,16 +71,26 @@ def allowed_edits(term: Column) -> Column:
     return F.when(n <= 2, 0).when(n <= 5, 1).otherwise(2)
 
 
-def _variants(col: str) -> Column:
-    """The term and every string reachable by deleting one or two characters, with the deletions made."""
-    n = f"char_length({col})"
-    idx = f"filter(sequence(1, greatest({n}, 1)), i -> i <= {n})"
-    return F.expr(f"""array_distinct(concat(
-        array(named_struct('v', {col}, 'd', 0)),
-        transform({idx}, i -> named_struct('v', concat(substring({col}, 1, i - 1), substring({col}, i + 1)), 'd', 1)),
-        flatten(transform({idx}, i -> transform(filter(sequence(1, greatest({n}, 1)), j -> j > i and j <= {n}),
-            j -> named_struct('v', concat(substring({col}, 1, i - 1), substring({col}, i + 1, j - i - 1),
-                                          substring({col}, j + 1)), 'd', 2))))))""")
+def deletion_variants(df: DataFrame, col: str, max_deletions: Column) -> DataFrame:
+    """df with (variant, d): the value of `col` and every string reached by deleting d <= 2 characters.
+
+    Rows are generated with explode over positions, so the work stays in
+    generated code; a variant reached in two ways appears twice (callers
+    deduplicate their join results).
+    """
+    keep = df.columns
+    n = F.char_length(col)
+    whole = df.select(*keep, F.col(col).alias("variant"), F.lit(0).alias("d"))
+    first = df.where(max_deletions >= 1).select(*keep, F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("_i"))
+    first = first.where(F.col("_i") <= n)
+    one = first.select(*keep, F.concat(F.expr(f"substring({col}, 1, _i - 1)"), F.expr(f"substring({col}, _i + 1)"))
+                       .alias("variant"), F.lit(1).alias("d"))
+    second = first.where(max_deletions >= 2).select(
+        *keep, "_i", F.explode(F.sequence(F.col("_i") + 1, F.greatest(n, F.col("_i") + 1))).alias("_j"))
+    two = second.where(F.col("_j") <= n).select(*keep, F.concat(
+        F.expr(f"substring({col}, 1, _i - 1)"), F.expr(f"substring({col}, _i + 1, _j - _i - 1)"),
+        F.expr(f"substring({col}, _j + 1)")).alias("variant"), F.lit(2).alias("d"))
+    return whole.unionByName(one).unionByName(two)
 
 
 def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS,
@@ -93,14 +103,15 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
     `vocabulary` holds (field, term).
     """
     q = qterms.select("qkey", "field", "qterm", allowed_edits(F.col("qterm")).alias("k"))
-    qv = q.select("*", F.explode(_variants("qterm")).alias("x")).where(F.col("x.d") <= F.col("k")).select(
-        "qkey", "field", "qterm", "k", F.col("x.v").alias("variant"))
+    qv = deletion_variants(q, "qterm", F.col("k")).select("qkey", "field", "qterm", "k", "variant")
     needed = qterms.select("field").distinct()
     vocab = vocabulary.join(F.broadcast(needed), "field", "left_semi")
-    vv = vocab.select("field", "term", F.explode(_variants("term")).alias("x")).where(
-        (F.col("x.d") == 0) | ((F.col("x.d") == 1) & (F.char_length("x.v") >= 2))
-        | ((F.col("x.d") == 2) & (F.char_length("x.v") >= 4))
-    ).select("field", "term", F.col("x.v").alias("variant"), F.col("x.d").alias("dv"))
+    # Deletion variants of one character need 2 characters left, of two characters 4, as a query term of
+    # that length is allowed that many edits.
+    vv = deletion_variants(vocab.select("field", "term"), "term", F.lit(2)).where(
+        (F.col("d") == 0) | ((F.col("d") == 1) & (F.char_length("variant") >= 2))
+        | ((F.col("d") == 2) & (F.char_length("variant") >= 4))
+    ).select("field", "term", "variant", F.col("d").alias("dv"))
     side = query_side if query_side is not None else bounded_broadcast
     cands = (vv.join(side(qv), ["field", "variant"])
              .where((F.col("dv") <= F.col("k"))
