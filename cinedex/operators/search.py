@@ -176,10 +176,11 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
     tfn = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / F.col("avg_length")))
     contrib = hits.join(side(exp.select("qkey", "field", "field_order", "qterm", "term", "n", "weight",
                                         "units", "avg_length", "df_star")), ["field", "term"])
-    contrib = contrib.select("qkey", "field", "field_order", "id", "element", "qterm",
-                             (F.col("n") * F.col("weight") * idf * tfn).alias("s"))
+    # The query term travels with a contribution only when matched terms are counted.
+    cols = ["qkey", "field", "field_order", "id", "element"] + (["qterm"] if with_matched else [])
+    contrib = contrib.select(*cols, (F.col("n") * F.col("weight") * idf * tfn).alias("s"))
     if extra is not None:
-        contrib = contrib.unionByName(extra.select("qkey", "field", "field_order", "id", "element", "qterm", "s"))
+        contrib = contrib.unionByName(extra.select(*cols, "s"))
     # One shuffle on (qkey, id) or (qkey, slice): the unit, field and best-field aggregates that follow
     # all group by supersets of it, so none of them shuffles again.
     if slices:
