@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.llm import jaccard_join, mixing, quality_rules, sharding
+from cinedex.llm import (
+    backoff_scores as backoff, decontamination, jaccard_join, language_id, license_scan, main_text, mixing, quality_rules,
+    sharding, toxicity)
 from cinedex.session import materialize, new_workspace
 
 SHARDS = 16
@@ -15,6 +17,16 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _fold(count: int) -> Column:
+    """A fixed fold of each document, from 0 to count - 1."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(count))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(_read(spark, folder, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     docs = _read(spark, folder, "documents").select("doc_id", "lang", "text")
@@ -24,11 +36,35 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         *quality_rules.SIGNALS)
 
 
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable every document is to a trigram model of the whole corpus."""
+    return backoff.backoff_scores(_read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang", (_fold(4) == 2).alias("held_out"))
+    models = language_id.train(docs.where("not held_out"))
+    scored = materialize(language_id.identify(docs, models))
+    return language_id.accept(scored, "not held_out").select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, whole or slightly changed, with the item and its place."""
+    return decontamination.benchmark_matches(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word shingles, directly or through others."""
     return jaccard_join.similar_groups(_read(spark, folder, "documents"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with its place."""
+    return license_scan.scan(_read(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard of 16 with near-equal bytes, and its position there."""
     docs = _read(spark, folder, "documents").select(
@@ -48,3 +84,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", mixing.word_count().alias("size"), mixing.text_quality().alias("quality")))
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target",
                                    (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
+    model = toxicity.train(docs.where("not held_out"), _read(spark, folder, "labels"))
+    return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

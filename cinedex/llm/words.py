@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text handled at once: bounds the memory of the arrays below (about 40 bytes per byte of text).
-CHUNK_BYTES = 4 << 20
+# Bytes of text handled at once: bounds the memory of the arrays below (about 40 bytes for each).
+CHUNK_BYTES = 1 << 20
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -28,8 +28,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-# A value for each byte; white space has none, so it adds nothing to the word before it.
-_VALUES = np.where(_SPACE, np.uint64(0), mix(_LOWER + _PRIME))
+# ASCII characters that are neither letters nor digits, for callers whose words have no punctuation.
+_PUNCTUATED = (_BYTES < 128) & ~np.array([chr(b).isalnum() for b in _BYTES])
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -54,28 +54,45 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and at which word each text begins (with the end as last entry)."""
+def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and at which word each text begins (with the end as last entry).
+
+    Without `punctuation`, ASCII punctuation separates words as white space does.
+    """
+    gaps = _SPACE if punctuation else _PUNCTUATED
+    # A value for each byte; what separates words has none, so it adds nothing to the word before it.
+    values = np.where(gaps, np.uint64(0), mix(_LOWER + _PRIME))
     data, offsets = text_bytes(texts)
-    starts = word_starts(data, offsets)
+    starts = _word_starts(gaps[data], offsets)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    data, starts, bounds = data[starts[0]:], starts - starts[0], np.searchsorted(starts, offsets)
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    powers = np.full(int(place.max()) + 1, _PRIME)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    hashes = np.add.reduceat(_VALUES[data] * powers[place], starts)
-    return mix(hashes), bounds
+    # A word is a polynomial of its bytes: a difference of running sums, moved back to the word's beginning.
+    powers, inverses = _powers(len(data))
+    sums = np.cumsum(values[data] * powers[:len(data)])
+    sums = np.diff(sums[np.append(starts[1:], len(data)) - 1], prepend=np.uint64(0))
+    return mix(sums * inverses[starts]), np.searchsorted(starts, offsets)
+
+
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """The powers of the polynomial's base and of its inverse modulo 2**64, at least `size` of each."""
+    if not _POWERS or len(_POWERS[0]) < size:
+        _POWERS[:] = []
+        for base in (int(_PRIME), pow(int(_PRIME), -1, 1 << 64)):
+            powers = np.full(max(size, CHUNK_BYTES), base, np.uint64)
+            powers[0] = 1
+            _POWERS.append(np.multiply.accumulate(powers, out=powers))
+    return _POWERS
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_starts(gap: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte positions at which words begin; a new text always begins a new word."""
-    space = _SPACE[data]
-    before = np.ones(len(data), bool)
-    before[1:] = space[:-1]
-    before[offsets[:-1][offsets[:-1] < len(data)]] = True
-    return np.flatnonzero(before & ~space)
+    before = np.ones(len(gap), bool)
+    before[1:] = gap[:-1]
+    before[offsets[:-1][offsets[:-1] < len(gap)]] = True
+    return np.flatnonzero(before & ~gap)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
