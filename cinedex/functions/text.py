@@ -54,7 +54,8 @@ def _cut(token: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text as an array (empty for null)."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    # Lower-casing a whole text treats a final sigma and the dotted capital I as no single letter is treated.
+    found = F.regexp_extract_all(F.lower(F.translate(text, "Σİ", "σi")), F.lit(WORD_PATTERN), 0)
     pieces = F.flatten(F.transform(found, _cut))
     kept = F.filter(pieces, lambda t: t.rlike(r"[\p{L}\p{N}]"))
     return F.coalesce(kept, F.array().cast("array<string>"))

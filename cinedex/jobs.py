@@ -99,7 +99,10 @@ def documents_for_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def record_validation(spark: SparkSession, path: str) -> DataFrame:
-    return quality.record_validation(_cat(spark, path))
+    """Rejected films with their reasons, as read from the quarantine table; valid ones go to the target."""
+    store = _store(spark, "validation")
+    store.commit(quality.checked_documents(_cat(spark, path)), {})
+    return store.quarantine().select("id", "reasons")
 
 
 def strict_mapping(spark: SparkSession, path: str) -> DataFrame:
@@ -212,9 +215,10 @@ def high_water_mark(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cursor_advance(spark: SparkSession, path: str) -> DataFrame:
-    cat = _cat(spark, path)
-    marks = ch.high_water_mark(ch.changed_rows(cat, _cursors(spark, path)))
-    return ch.cursor_advance(read_table(spark, path, "cursors"), marks)
+    """The cursors that a sync cycle commits once its documents are written."""
+    store = _seeded_store(spark, path, "cursor-advance")
+    sync.run_cycle(_cat(spark, path), store)
+    return store.cursors()
 
 
 def person_fanout(spark: SparkSession, path: str) -> DataFrame:
@@ -341,7 +345,7 @@ def _postings(spark: SparkSession, path: str, fields=None) -> DataFrame:
 def term_postings(spark: SparkSession, path: str) -> DataFrame:
     """Builds the inverted index, writes it partitioned by field and returns it as read back."""
     out = new_workspace(spark, "postings")
-    analysis.write_postings(_postings(spark, path), out)
+    analysis.write_postings(analysis.term_postings(_valid_docs(spark, path), keep=False), out)
     return spark.read.parquet(out).select("field", "term", "id", "element", "tf", "length")
 
 
@@ -457,8 +461,26 @@ def bulk_export(spark: SparkSession, path: str) -> DataFrame:
     return actions
 
 
+def document_store_compaction(spark: SparkSession, path: str) -> DataFrame:
+    """The stored index after one cycle per feed, rewritten as the first cycle of a new store."""
+    cat = _cat(spark, path)
+    store = _seeded_store(spark, path, "compaction", with_index=True)
+    for feed in ch.STANDARD_FEEDS:
+        sync.run_cycle(cat, store, feeds=(feed,))
+    return store.compact(new_workspace(spark, "compacted")).documents()
+
+
+def postings_compaction(spark: SparkSession, path: str) -> DataFrame:
+    """The refreshed postings, rewritten as the first cycle of a new store."""
+    return _refreshed_postings(spark, path).compact(new_workspace(spark, "compacted-postings")).postings()
+
+
 def postings_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Postings of the stored index, refreshed for the documents one incremental cycle sends."""
+    return _refreshed_postings(spark, path).postings()
+
+
+def _refreshed_postings(spark: SparkSession, path: str) -> PostingsStore:
     cat = _cat(spark, path)
     store = _seeded_store(spark, path, "refresh-docs", with_index=True)
     postings = PostingsStore(spark, new_workspace(spark, "refresh-postings"))
@@ -466,7 +488,7 @@ def postings_refresh(spark: SparkSession, path: str) -> DataFrame:
     result = sync.run_cycle(cat, store)
     if result.cycle is not None:
         postings.write_cycle(store.cycle_documents(result.cycle), result.cycle)
-    return postings.postings()
+    return postings
 
 
 def index_drift_audit(spark: SparkSession, path: str) -> DataFrame:

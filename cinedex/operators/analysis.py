@@ -114,12 +114,13 @@ def analyzed_units(docs: DataFrame, fields: list[str] | None = None, stops: list
 
 
 def term_postings(docs: DataFrame, fields: list[str] | None = None, stops: list[str] | None = None,
-                  materialize: bool = True) -> DataFrame:
+                  materialize: bool = True, keep: bool = True) -> DataFrame:
     """(field, term, id, element, tf, length) for every term occurrence group.
 
     With `materialize`, the per-unit token counts, the vocabulary map and the
     postings are each checkpointed once, so later scans (statistics, searches)
-    never re-run tokenization or the stemmers.
+    never re-run tokenization or the stemmers. Callers that write the result themselves
+    pass keep=False, which leaves out the last checkpoint.
     """
     units = analyzed_units(docs, fields, stops)
     per_token = (units.select("id", "field", "element", "length", F.explode("tokens").alias("token"))
@@ -136,7 +137,7 @@ def term_postings(docs: DataFrame, fields: list[str] | None = None, stops: list[
     stemmed = (joined.groupBy("field", "term", "id", "element", "length").agg(F.sum("tf").alias("tf")))
     out = stemmed.unionByName(nested.select("field", "term", "id", "element", "length", "tf"))
     out = out.select("field", "term", "id", "element", F.col("tf").cast("int"), F.col("length").cast("int"))
-    return materialize_df(out) if materialize else out
+    return materialize_df(out) if materialize and keep else out
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:

@@ -111,23 +111,24 @@ def cursor_advance(cursors: DataFrame, marks: DataFrame) -> DataFrame:
             .select("feed", F.greatest("old", "new").alias("updated_at")))
 
 
-def films_reached(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFrame:
-    """Films (id, updated_at) present in film_work and reached by the changed keys of a feed.
+def reached_ids(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFrame:
+    """Ids of the films that the changed keys of a feed reach, with repeats, whether or not the films exist.
 
     The changed keys are broadcast when provably small; otherwise hot keys (one
     genre or placeholder person linked to a large share of films) are split off,
     so a hot key never lands in one task.
     """
-    films = cat.film_work
-    keys = changed_keys.select(F.col("id").alias("_k"))
     if feed.link is None:
-        hit = keys
-        film_key = "_k"
-    else:
-        links = _table(cat, feed.link).select(feed.link_film, feed.link_key)
-        hit = lookup_join(links, keys, feed.link_key, "_k", "left_semi")
-        film_key = feed.link_film
-    return films.join(hit, films.id == hit[film_key], "left_semi").select("id", "updated_at")
+        return changed_keys.select("id")
+    keys = changed_keys.select(F.col("id").alias("_k"))
+    links = _table(cat, feed.link).select(feed.link_film, feed.link_key)
+    return lookup_join(links, keys, feed.link_key, "_k", "left_semi").select(F.col(feed.link_film).alias("id"))
+
+
+def films_reached(cat: Catalogue, feed: Feed, changed_keys: DataFrame) -> DataFrame:
+    """Films (id, updated_at) present in film_work and reached by the changed keys of a feed."""
+    hit = reached_ids(cat, feed, changed_keys).select(F.col("id").alias("_hit"))
+    return cat.film_work.join(hit, F.col("id") == F.col("_hit"), "left_semi").select("id", "updated_at")
 
 
 def fanout(cat: Catalogue, feed: Feed, cursor: dt.datetime | None, lookback: dt.timedelta | None = None,

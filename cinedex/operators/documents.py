@@ -28,7 +28,7 @@ def id_set_filter(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
     """Rows of df whose `key` is in the id set (column `id`); a semi-join, the ids are never collected."""
     if ids is None:
         return df
-    return df.join(ids.select(F.col("id").alias("_rid")), F.col(key) == F.col("_rid"), "left_semi")
+    return df.join(bounded_broadcast(ids.select(F.col("id").alias("_rid"))), F.col(key) == F.col("_rid"), "left_semi")
 
 
 def entity_struct(id_col: Column, name_col: Column) -> Column:
@@ -137,9 +137,9 @@ def film_person_join(cat: Catalogue) -> DataFrame:
     """Films to credit links to people, outer on both steps (a bag)."""
     films = cat.film_work.select(F.col("id").alias("film_id"))
     links = cat.person_film_work.select("film_work_id", "person_id", "role")
-    people = bounded_broadcast(cat.person.select(F.col("id").alias("pid"), "full_name"))
-    return (films.join(links, films.film_id == links.film_work_id, "left")
-            .join(people, F.col("person_id") == F.col("pid"), "left")
+    people = cat.person.select(F.col("id").alias("pid"), "full_name")
+    credited = films.join(links, films.film_id == links.film_work_id, "left")
+    return (lookup_join(credited, people, "person_id", "pid", how="left")
             .select("film_id", "person_id", "role", "full_name"))
 
 

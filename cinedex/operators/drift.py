@@ -23,9 +23,8 @@ def index_drift(cat: Catalogue, index_docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("s_key"), strict_mapping_reasons(F.col("v")).alias("s_reasons"),
         *[c.alias(f"s_{f}") for c, f in zip(typed_fields(F.col("v")), DOCUMENT_FIELDS)])
     both = built.join(stored, F.col("b_id") == F.col("s_key"), "full_outer")
-    compared = [f for f in DOCUMENT_FIELDS if f != "id"]
     differs = F.array_compact(F.array(*[
-        F.when(~_same(F.col(f"b_{f}"), F.col(f"s_{f}"), f), F.lit(f)) for f in compared]))
+        F.when(~_same(F.col(f"b_{f}"), F.col(f"s_{f}"), f), F.lit(f)) for f in DOCUMENT_FIELDS]))
     status = (F.when(F.col("b_id").isNull(), "orphan")
               .when(F.size("reasons") > 0, "rejected")
               .when(F.col("s_key").isNotNull() & (F.size("s_reasons") > 0), "malformed")

@@ -19,10 +19,10 @@ MAX_HOT_KEYS = 10_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark df for broadcast only after proving it has at most `limit` rows.
 
-    The check reads at most limit + 1 rows, so it stays cheap on a large table.
+    Counting sends one number per partition. A frame that is costly to compute should
+    be materialized first.
     """
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
@@ -38,12 +38,12 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, h
     may repeat keys.
     """
     cond_cols = (F.col(fact_key), F.col(dim_key))
-    if dim.limit(limit + 1).count() <= limit:
+    if dim.count() <= limit:
         return facts.join(F.broadcast(dim), cond_cols[0] == cond_cols[1], how)
     counts = facts.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(F.count(F.lit(1)).alias("_n"))
     hot = materialize(counts.where(F.col("_n") >= hot_rows).orderBy(F.desc("_n")).limit(max_hot)
                       .select(F.col(fact_key).alias("_hot")))
-    if hot.limit(1).count() == 0:
+    if hot.isEmpty():
         return facts.join(dim, cond_cols[0] == cond_cols[1], how)
     hot_dim = dim.join(F.broadcast(hot), F.col(dim_key) == F.col("_hot"), "left_semi")
     if how in ("left_semi", "left_anti"):

@@ -40,9 +40,9 @@ def dangling_link_report(cat: Catalogue) -> DataFrame:
         ids = target.select(F.col("id").alias("_id"))
         if table == "genre_film_work" and column == "genre_id":
             ids = bounded_broadcast(ids)
-        missing = (links.select(F.col(column).alias("missing_id"))
+        # Counted before the join: one placeholder person may hold a large share of the links.
+        missing = (links.groupBy(F.col(column).alias("missing_id")).agg(F.count(F.lit(1)).alias("links"))
                    .join(ids, F.col("missing_id") == F.col("_id"), "left_anti")
-                   .groupBy("missing_id").agg(F.count(F.lit(1)).alias("links"))
                    .select(F.lit(table).alias("link_table"), F.lit(column).alias("link_column"),
                            "missing_id", "links"))
         out = missing if out is None else out.unionByName(missing)
@@ -72,11 +72,11 @@ def fanout_size_profile(cat: Catalogue) -> DataFrame:
         ids = target.select(F.col("id").alias("_e"))
         if feed == "genre":
             ids = bounded_broadcast(ids)
-        live = (links.select("film_work_id", key)
-                .join(films, F.col("film_work_id") == F.col("_f"), "left_semi")
-                .join(ids, F.col(key) == F.col("_e"), "left_semi"))
-        part = (live.groupBy(F.col(key).alias("entity_id"))
-                .agg(F.countDistinct("film_work_id").alias("films"), F.count(F.lit(1)).alias("links"))
+        # Counted per film and then per entity before the join, so that no entity's links meet in one task.
+        per_film = (links.groupBy("film_work_id", F.col(key).alias("entity_id")).agg(F.count(F.lit(1)).alias("links"))
+                    .join(films, F.col("film_work_id") == F.col("_f"), "left_semi"))
+        part = (per_film.groupBy("entity_id").agg(F.count(F.lit(1)).alias("films"), F.sum("links").alias("links"))
+                .join(ids, F.col("entity_id") == F.col("_e"), "left_semi")
                 .select(F.lit(feed).alias("feed"), "entity_id", "films", "links"))
         out = part if out is None else out.unionByName(part)
     return out

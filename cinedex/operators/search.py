@@ -93,8 +93,7 @@ def deletion_variants(df: DataFrame, col: str, max_deletions: Column) -> DataFra
     return whole.unionByName(one).unionByName(two)
 
 
-def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS,
-                     query_side=None) -> DataFrame:
+def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
     """(qkey, field, qterm, term, edits): vocabulary terms within the automatic edit allowance.
 
     Two strings within k edits (optimal string alignment) share a string reached
@@ -104,16 +103,17 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
     """
     q = qterms.select("qkey", "field", "qterm", allowed_edits(F.col("qterm")).alias("k"))
     qv = deletion_variants(q, "qterm", F.col("k")).select("qkey", "field", "qterm", "k", "variant")
-    needed = qterms.select("field").distinct()
-    vocab = vocabulary.join(F.broadcast(needed), "field", "left_semi")
+    # Only terms whose length is within some query term's allowance can match: at most a row per field and length.
+    lengths = q.select("field", F.explode(F.sequence(F.char_length("qterm") - F.col("k"), F.char_length("qterm") + F.col("k")))
+                       .alias("length")).distinct()
+    vocab = vocabulary.withColumn("length", F.char_length("term")).join(F.broadcast(lengths), ["field", "length"], "left_semi")
     # Deletion variants of one character need 2 characters left, of two characters 4, as a query term of
     # that length is allowed that many edits.
     vv = deletion_variants(vocab.select("field", "term"), "term", F.lit(2)).where(
         (F.col("d") == 0) | ((F.col("d") == 1) & (F.char_length("variant") >= 2))
         | ((F.col("d") == 2) & (F.char_length("variant") >= 4))
     ).select("field", "term", "variant", F.col("d").alias("dv"))
-    side = query_side if query_side is not None else bounded_broadcast
-    cands = (vv.join(side(qv), ["field", "variant"])
+    cands = (vv.join(bounded_broadcast(materialize(qv)), ["field", "variant"])
              .where((F.col("dv") <= F.col("k"))
                     & (F.abs(F.char_length("term") - F.char_length("qterm")) <= F.col("k")))
              .select("qkey", "field", "qterm", "k", "term").distinct())
@@ -157,8 +157,9 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
     if fuzzy_q.limit(1).count() > 0:
         fuzzy_fields = fuzzy_q.select("field").distinct()
         vocabulary = postings.join(F.broadcast(fuzzy_fields), "field", "left_semi").select("field", "term").distinct()
-        expanded = exact.unionByName(fuzzy_expansions(fuzzy_q, vocabulary, query_side=side))
-    expanded = materialize(expanded.join(qt.select("qkey", "field", "qterm", "field_order", "n"),
+        expanded = exact.unionByName(fuzzy_expansions(fuzzy_q, vocabulary))
+    # A field that a request lists twice has its expansions once, and a score for each listing.
+    expanded = materialize(expanded.distinct().join(qt.select("qkey", "field", "qterm", "field_order", "n"),
                                          ["qkey", "field", "qterm"]))
 
     needed_terms = side(expanded.select("field", "term").distinct())

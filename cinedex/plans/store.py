@@ -2,19 +2,19 @@
 
 Layout under one root folder:
 
-    documents/cycle=N/status=valid|quarantine/   documents and rejects written by cycle N
-    cursors/cycle=N/                            the feed cursors after cycle N (the commit)
+    documents/cycle=N/attempt=A/status=valid|quarantine/   documents and rejects of cycle N
+    cursors/cycle=N/   the commit: the feed cursors after cycle N, and the attempt that counts
 
-A cycle first overwrites its own `documents/cycle=N` folder, then writes its
-cursors. Readers only see cycles up to the newest cursor partition, so a cycle
-that stopped between the two writes is invisible and is simply written again on
-restart. Current documents are the newest valid row per id; a delete is a row
+Every attempt at a cycle writes a new folder, then a commit record that names it.
+Readers follow commit records only, so what a stopped or repeated attempt has
+left behind is never served. Current documents are the newest valid row per id; a delete is a row
 flagged `deleted`. No step overwrites a path that the same job reads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,16 @@ STORED = T.StructType(DOCUMENT.fields + [
     T.StructField("reasons", T.ArrayType(T.StringType())),
     T.StructField("deleted", T.BooleanType()),
     T.StructField("cycle", T.IntegerType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("status", T.StringType()),
 ])
-STORED_CURSORS = T.StructType(CURSORS.fields + [T.StructField("cycle", T.IntegerType())])
+# `writer` and `batch` name the stream and micro-batch that a cycle came from, if any.
+COMMIT = T.StructType(CURSORS.fields + [
+    T.StructField("attempt", T.StringType()),
+    T.StructField("writer", T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+STORED_CURSORS = T.StructType(COMMIT.fields + [T.StructField("cycle", T.IntegerType())])
 
 
 class DocumentStore:
@@ -43,14 +50,20 @@ class DocumentStore:
     def bootstrap(self) -> "DocumentStore":
         """Create empty tables with the fixed schemas if absent; an existing target is left alone."""
         empty_docs = self.spark.createDataFrame([], STORED)
-        empty_docs.write.mode("ignore").partitionBy("cycle", "status").parquet(self.documents_path)
+        empty_docs.write.mode("ignore").partitionBy("cycle", "attempt", "status").parquet(self.documents_path)
         self.spark.createDataFrame([], STORED_CURSORS).write.mode("ignore").partitionBy("cycle").parquet(
             self.cursors_path)
         return self
 
     # ------------------------------------------------------------ reads
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(STORED).parquet(self.documents_path)
+    def _committed(self, since: int = 0) -> DataFrame:
+        """Rows of committed attempts; their folders are named in the filter, so no others are read."""
+        attempts = [r["attempt"] for r in self._commits().where(F.col("cycle") >= since).select("attempt").collect()]
+        return self.spark.read.schema(STORED).parquet(self.documents_path).where(F.col("attempt").isin(attempts))
+
+    def _commits(self) -> DataFrame:
+        """One row per committed cycle."""
+        return self._stored_cursors().where(F.col("feed").isNull())
 
     def _stored_cursors(self) -> DataFrame:
         return self.spark.read.schema(STORED_CURSORS).parquet(self.cursors_path)
@@ -67,13 +80,6 @@ class DocumentStore:
     def cursor_values(self) -> dict[str, dt.datetime]:
         return {r["feed"]: r["updated_at"] for r in self.cursors().collect()}
 
-    def _committed(self, since: int | None = None) -> DataFrame:
-        committed = self.committed_cycle()
-        rows = self._stored().where(F.col("cycle") <= committed)
-        if since is not None:
-            rows = rows.where(F.col("cycle") >= since)
-        return rows
-
     def documents(self) -> DataFrame:
         """Current documents: the newest valid row per id, deletes dropped.
 
@@ -101,7 +107,7 @@ class DocumentStore:
         return self.documents().join(ids, "id", "left_semi")
 
     def cycle_documents(self, cycle: int) -> DataFrame:
-        rows = self._stored().where((F.col("cycle") == cycle) & (F.col("status") == "valid") & ~F.col("deleted"))
+        rows = self._committed(since=cycle).where((F.col("cycle") == cycle) & (F.col("status") == "valid") & ~F.col("deleted"))
         return rows.select(*DOCUMENT_FIELDS)
 
     def quarantine(self) -> DataFrame:
@@ -110,13 +116,17 @@ class DocumentStore:
 
     # ------------------------------------------------------------ writes
     def commit(self, checked: DataFrame | None, cursors: dict[str, dt.datetime],
-               deletes: DataFrame | None = None, cycle: int | None = None) -> int:
-        """Write one cycle: documents (with `reasons`; empty means valid), deletes, then cursors.
+               deletes: DataFrame | None = None, writer: str | None = None, batch: int | None = None) -> int:
+        """Write one cycle: documents (with `reasons`; empty means valid), deletes, then the commit record.
 
-        An explicit `cycle` number (such as a stream's batch id) makes a replay of
-        that cycle overwrite its own folders instead of adding a new cycle.
+        A stream names itself and its micro-batch. If that batch is committed already,
+        nothing is written, so a replay after a restart adds nothing.
         """
-        cycle = self.committed_cycle() + 1 if cycle is None else cycle
+        if writer is not None:
+            done = self._commits().where((F.col("writer") == writer) & (F.col("batch") == batch)).first()
+            if done is not None:
+                return done["cycle"]
+        cycle, attempt = self.committed_cycle() + 1, f"a{uuid.uuid4().hex}"
         parts = []
         if checked is not None:
             parts.append(checked.select(
@@ -131,15 +141,12 @@ class DocumentStore:
             rows = parts[0]
             for p in parts[1:]:
                 rows = rows.unionByName(p)
-            rows.write.mode("overwrite").partitionBy("status").parquet(f"{self.documents_path}/cycle={cycle}")
-        self._write_cursors(cycle, cursors)
-        return cycle
-
-    def _write_cursors(self, cycle: int, cursors: dict[str, dt.datetime]) -> None:
-        rows = [(feed, ts) for feed, ts in sorted(cursors.items()) if ts is not None]
+            rows.write.partitionBy("status").parquet(f"{self.documents_path}/cycle={cycle}/attempt={attempt}")
+        rows = [(feed, ts, attempt, writer, batch) for feed, ts in sorted(cursors.items()) if ts is not None]
         # A row with a null feed marks the commit even when no feed has a cursor yet.
-        df = self.spark.createDataFrame(rows + [(None, None)], CURSORS).coalesce(1)
+        df = self.spark.createDataFrame(rows + [(None, None, attempt, writer, batch)], COMMIT).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.cursors_path}/cycle={cycle}")
+        return cycle
 
     def seed(self, documents: DataFrame | None, cursors: dict[str, dt.datetime]) -> int:
         """Load an existing index (already validated documents) and cursors as one committed cycle."""

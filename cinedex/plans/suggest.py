@@ -45,7 +45,9 @@ def suggest_genres(docs: DataFrame, postings: DataFrame, k: int = 3, alpha: floa
     totals = bounded_broadcast(totals.withColumn("denominator", F.col("total") + F.lit(alpha * vocab)))
     # Score = prior + sum over features of weight * log((c + alpha) / denominator). The unseen part,
     # weight * log(alpha / denominator), is summed once per film and corrected by the seen pairs.
-    film_weight = features.join(unlabelled, "id", "left_semi").groupBy("id").agg(F.sum("weight").alias("w"))
+    # A film without any feature has weight 0 and gets the most common genres.
+    film_weight = (unlabelled.join(features, "id", "left").groupBy("id")
+                   .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("w")))
     # One row per genre on the broadcast side, bounded by the genre table.
     base = film_weight.withColumn("_j", F.lit(1)).join(
         F.broadcast(totals.join(genres, "genre_id").withColumn("_j", F.lit(1))), "_j")

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedex.operators.changes import STANDARD_FEEDS, batch_bound, feed_changes, films_reached
+from cinedex.operators.changes import STANDARD_FEEDS, batch_bound, feed_changes, reached_ids
 from cinedex.operators.quality import checked_documents
 from cinedex.plans.store import DocumentStore
+from cinedex.session import materialize
 from cinedex.sources.tables import Catalogue
 
 
@@ -54,13 +55,15 @@ def run_cycle(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS, lookba
         if feed.cursor not in marks:
             continue
         fixed = per_feed[feed.cursor].where(F.col("updated_at") <= F.lit(marks[feed.cursor]).cast("timestamp_ntz"))
-        ids = films_reached(cat, feed, fixed).select("id")
+        ids = reached_ids(cat, feed, fixed)
         affected = ids if affected is None else affected.unionByName(ids)
     new_cursors = dict(saved)
     for feed, mark in marks.items():
         old = saved.get(feed)
         new_cursors[feed] = mark if old is None or mark > old else old
-    cycle = store.commit(checked_documents(cat, ids=affected.distinct()), new_cursors)
+    # The build joins these ids to several tables; films that do not exist drop out there.
+    affected = materialize(affected.distinct())
+    cycle = store.commit(checked_documents(cat, ids=affected), new_cursors)
     return CycleResult(cycle, marks, store.cycle_documents(cycle))
 
 

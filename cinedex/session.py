@@ -43,10 +43,12 @@ def apply_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private temporary one only where none is set."""
+    """The cluster's shared checkpoint folder; a local session without one gets a private temporary folder."""
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="cinedex-")
         sc.setCheckpointDir(base)
     elif not sc.getCheckpointDir():

@@ -74,7 +74,7 @@ def test_stop_between_write_and_cursor_loses_nothing(spark):
     from cinedex.schema import DOCUMENT_FIELDS
     half = (checked_documents(cat).where(F.col("id") == "f1").withColumn("title", F.lit("half-written"))
             .select(*DOCUMENT_FIELDS, "reasons", F.lit(False).alias("deleted"), F.lit("valid").alias("status")))
-    half.write.mode("overwrite").partitionBy("status").parquet(f"{store.documents_path}/cycle=1")
+    half.write.mode("overwrite").partitionBy("status").parquet(f"{store.documents_path}/cycle=1/attempt=stopped")
     assert store.committed_cycle() == 0
     assert store.documents().count() == 0
     result = sync.run_cycle(cat, store)
