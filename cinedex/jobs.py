@@ -27,6 +27,7 @@ from cinedex.plans.suggest import suggest_genres
 from cinedex.plans.store import DocumentStore
 from cinedex.schema import DOCUMENT_FIELDS
 from cinedex.session import apply_conf, materialize, new_workspace
+from cinedex.sources.database import write_snapshot
 from cinedex.sources.tables import load_catalogue, read_table
 from cinedex.streaming.sync_stream import change_stream, start_sync_stream
 
@@ -55,6 +56,11 @@ def _seeded_store(spark: SparkSession, path: str, name: str, with_index: bool =
 
 # ---------------------------------------------------------------- sources
 
+def database_load(spark: SparkSession, path: str) -> DataFrame:
+    """Stores a snapshot of the source tables; returns the key ranges by which a database can be read in parallel."""
+    return write_snapshot(_cat(spark, path), new_workspace(spark, "snapshot"))
+
+
 def source_scan(spark: SparkSession, path: str) -> DataFrame:
     """Rows read from each catalogue table with its fixed schema."""
     cat = _cat(spark, path)

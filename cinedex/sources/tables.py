@@ -30,19 +30,6 @@ def checked_columns(table: DataFrame, schema: StructType, name: str) -> DataFram
     return table.select(*schema.fieldNames())
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int = 64,
-              properties: dict | None = None) -> DataFrame:
-    """Read one source table from a relational database, in parallel when a numeric column is given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
-                  .option("upperBound", upper).option("numPartitions", partitions))
-    return reader.load()
-
-
 @dataclass(frozen=True)
 class Catalogue:
     """The five source tables of the film catalogue."""
