@@ -31,22 +31,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group linked by 80 % common 5-word shingles."""
-    texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
-    groups = jaccard_join.similar_groups(texts, n=5, percent=80)
-    docs = _without(docs, groups.where("component_id <> doc_id"), ["doc_id"])
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    """One document, the one with the smallest id, of each group linked by 80 % common 5-word shingles.
+
+    Different texts stay apart even if they share an id or have none. Texts without words are in no group.
+    """
+    groups = jaccard_join.similar_groups(docs.select(_row_key().alias("doc_id"), "text"), n=5, percent=80)
+    linked = materialize(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_key"), "component_id").distinct())
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    ids = docs.select(_row_key().alias("_key"), "doc_id").join(_small(members), "_key")
+    ids = materialize(ids.distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    kept = ids.groupBy("component_id").agg(first.alias("_key"))
+    docs = _without_rows(docs, ids.join(kept, "_key", "left_anti").select("_key"))
+    # What is left of a group are rows with the same id and text.
+    worded = docs.where(r"text rlike '[^ \\t-\\r]'")
+    repeated = materialize(worded.groupBy(_row_key().alias("_key")).count().where("count > 1").select("_key"))
     if repeated.isEmpty():
         return docs
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    ids = repeated.withColumnRenamed("doc_id", "_id")
-    return docs.join(ids, same, "left_anti").unionByName(docs.join(ids, same, "left_semi").dropDuplicates(["doc_id"]))
+    copies = docs.join(repeated, _row_key() == F.col("_key"), "left_semi")
+    return _without_rows(docs, repeated).unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.benchmark_matches(docs, items), ["doc_id"])
+    leaks = decontamination.benchmark_matches(docs.select(_row_key().alias("doc_id"), "text"), items)
+    return _without_rows(docs, materialize(leaks.select(F.col("doc_id").alias("_key")).distinct()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,11 +97,23 @@ def _text_key():
     return F.xxhash64("text")
 
 
-def _without(docs: DataFrame, dropped: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """docs less the rows whose doc_id (and text, where the rows dropped carry its key) is among `dropped`."""
-    keys = keys or ["doc_id", "text_key"]
-    ids = materialize(dropped.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    if "text_key" in keys:
-        same = same & (_text_key() == F.col("_text_key"))
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, same, "left_anti")
+def _row_key():
+    """Tells rows apart by id and text, as ids may be missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """Broadcast the ids if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """docs less the rows whose key is among `dropped`."""
+    return docs.join(_small(dropped), _row_key() == F.col("_key"), "left_anti")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """docs less the rows whose doc_id and text key are among `dropped`."""
+    ids = materialize(dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (_text_key() == F.col("_text_key"))
+    return docs.join(_small(ids), same, "left_anti")
