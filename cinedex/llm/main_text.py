@@ -1,8 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one per block element. Each line weighs as many characters of plain text as it
-has; links, menus, forms and other page furniture weigh nothing. The weights are summed over sliding windows of
-lines. The text begins where the sum surges and ends where it dives to nothing; what lies between is kept.
+has; links, menus, forms and other page furniture weigh nothing.
+The weights are summed over sliding windows of lines. The text begins where the sum surges and ends where it dives
+to nothing; what lies between is kept.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table
 tbody td tfoot th thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template".split())
+# What a head may hold; anything else ends it, as its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+FURNITURE = frozenset("aside button dialog footer head iframe menu nav noscript object select svg template".split())
 RAW = frozenset("script style textarea title noframes xmp iframe noembed".split())
 # Words in class, id or role that mark furniture.
 _MARKS = re.compile(
@@ -39,23 +42,31 @@ _CLOSES = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
            "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+# Where a line is: both, if in an article inside the main element.
+IN_MAIN, IN_ARTICLE = 1, 2
+
+
 class _Line:
-    __slots__ = ("text", "weight", "inside")
+    __slots__ = ("text", "weight", "linked", "place", "doubtful")
 
-    def __init__(self, inside: bool):
-        self.text, self.weight, self.inside = [], 0, inside
+    def __init__(self):
+        self.text, self.weight, self.linked, self.place, self.doubtful = [], 0, 0, 0, False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, weight, whether inside an article or main element) of every line that is not page furniture."""
-    lines, open_tags = [_Line(False)], []  # of each open element: name, whether furniture, article, link
+    """(text, weight, whether inside an article or main element) of every line that is not page furniture.
+
+    Forms and classes that mark furniture may also enclose the whole content. So they do not count for a main
+    element inside them, nor for an article that proves to be the page's own.
+    """
+    lines, open_tags = [_Line()], []  # of each open element: name, and what it adds to the counts below
     at, end = 0, len(html)
-    furniture = article = link = 0
+    furniture = marks = main = article = doubtful = link = 0
 
     def close(index: int) -> None:
-        nonlocal furniture, article, link
-        for _, f, a, li in open_tags[index:]:
-            furniture, article, link = furniture - f, article - a, link - li
+        nonlocal furniture, marks, main, article, doubtful, link
+        for _, f, k, m, a, d, li in reversed(open_tags[index:]):
+            furniture, marks, main, article, doubtful, link = furniture - f, marks - k, main - m, article - a, doubtful - d, link - li
         del open_tags[index:]
 
     while at < end:
@@ -65,16 +76,26 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if tag is None:
             text = token[0]
             if text[0] != "<" or text == "<":
-                if not furniture:
+                if open_tags and open_tags[-1][0] == "head" and not text.isspace():
+                    close(len(open_tags) - 1)
+                if not furniture and not marks:
                     lines[-1].text.append(text)
-                    lines[-1].weight += 0 if link else len(text)
+                    if link:
+                        lines[-1].linked += len(text)
+                    else:
+                        lines[-1].weight += len(text)
             continue
         tag = tag.lower()
+        if not closing and open_tags:
+            if tag == "body":
+                close(next((i for i, entry in enumerate(open_tags) if entry[0] == "head"), len(open_tags)))
+            elif open_tags[-1][0] == "head" and tag not in HEAD:
+                close(len(open_tags) - 1)
         if tag == "br":
             lines[-1].text.append(" ")
         elif tag in BLOCKS:
             if lines[-1].text:
-                lines.append(_Line(article > 0))
+                lines.append(_Line())
         if closing:
             for index in range(len(open_tags) - 1, -1, -1):
                 if open_tags[index][0] == tag:
@@ -85,28 +106,54 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif tag not in VOID:
             if open_tags and tag in _CLOSES.get(open_tags[-1][0], ()):
                 close(len(open_tags) - 1)
-            marked = tag in FURNITURE or tag == "header" and not article or bool(attributes) and _marked(attributes)
-            if marked and tag in ("html", "body", "main", "article") and not article:
-                marked = False
-            entry = (tag, marked, tag in ("article", "main") and not marked, tag == "a")
-            furniture, article, link = furniture + entry[1], article + entry[2], link + entry[3]
+            hidden, marked = _marked(attributes) if attributes else (False, False)
+            hidden = hidden or tag in FURNITURE or tag == "header" and not (main or article)
+            marked = marked or tag == "form"
+            if not (main or article) and (tag in ("html", "body", "main") or tag == "article" and not marks):
+                hidden = marked = False
+            plain = not hidden and not marked
+            frees = marks > 0 and plain and not article and tag in ("main", "article")
+            entry = (tag, hidden, -marks if frees else marked, plain and tag == "main", plain and tag == "article",
+                     frees and tag == "article", tag == "a")
+            furniture, marks, main, article, doubtful, link = (
+                furniture + entry[1], marks + entry[2], main + entry[3], article + entry[4], doubtful + entry[5], link + entry[6])
             open_tags.append(entry)
-        lines[-1].inside = article > 0
-    found = ((" ".join(unescape("".join(line.text)).split()), line.weight, line.inside) for line in lines)
-    return [line for line in found if line[0]]
+        lines[-1].place, lines[-1].doubtful = IN_MAIN * (main > 0) | IN_ARTICLE * (article > 0), doubtful > 0
+    lines = _own_lines([line for line in lines if line.text])
+    found = ((" ".join(unescape("".join(line.text)).split()), line.place, line) for line in lines)
+    return [(text, line.weight, place > 0)
+            for text, place, line in found if text]
+
 
+def _own_lines(lines: list[_Line]) -> list[_Line]:
+    """The lines without articles that a mark encloses, such as comments and teasers, unless one is the page's own.
 
-def _marked(attributes: str) -> bool:
+    It is if no other article has text, and it holds more text than the rest of the page or of its main element.
+    """
+    if not any(line.doubtful for line in lines):
+        return lines
+    sure = [line for line in lines if not line.doubtful]
+    with_text = [line for line in sure if line.place and not "".join(line.text).isspace()]
+    if any(line.place & IN_ARTICLE for line in with_text):
+        return sure
+    lines = [line for line in lines if not line.doubtful or not with_text or line.place & IN_MAIN]
+    own = sum(line.weight for line in lines if line.doubtful)
+    return lines if own > sum(line.weight for line in with_text or sure) else sure
+
+
+def _marked(attributes: str) -> tuple[bool, bool]:
+    """Whether the attributes hide an element, and whether its class, id or role marks it as furniture."""
+    marked = False
     for name, *values in _ATTRIBUTES.findall(attributes):
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, marked
         if name == "style":
             if re.search(r"display\s*:\s*none", value):
-                return True
+                return True, marked
         elif _MARKS.search(value):
-            return True
-    return False
+            marked = True
+    return False, marked
 
 
 def main_text(html: str | None) -> str:

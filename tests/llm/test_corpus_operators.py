@@ -146,6 +146,22 @@ def test_main_text_keeps_the_article():
     assert [main_text.main_text(p) for p in (None, "", "<p></p>", "<b")] == ["", "", "", ""]
 
 
+def test_main_text_finds_an_enclosed_article():
+    text = "The article has a few words."
+    assert main_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{text}</p></body></html>") == text
+    assert main_text.main_text(f"<head><title>T</title><p>{text}") == text
+    for inner in (f"<main><p>{text}</p></main>", f"<article><p>{text}</p></article>",
+                  f"<main><div class=has-sidebar><div class=sidebar-wrap><article><p>{text}</article></div></div></main>"):
+        for outer in ('<div class="content-sidebar-wrap">', "<form action=/>"):
+            page = f"<body><div class=menu>Menu</div>{outer}{inner}<div class=sidebar><p>Some more</p></div>"
+            assert main_text.main_text(page) == text
+    # Comments and teasers in article elements of their own are not the article.
+    other = "<article><p>Another text that is quite a bit longer than the article is.</p></article>"
+    assert main_text.main_text(f"<main><article>{text}</article><div class=comments>{other}</div></main>") == text
+    assert main_text.main_text(f"<main>{text}</main><div class=sidebar>{other}</div>") == text
+    assert main_text.main_text(f"<div>{text * 9}</div><div class=sidebar>{other}</div>") == text * 9
+
+
 def test_language_models_are_distributions_and_tell_languages_apart(spark):
     rng = random.Random(3)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
