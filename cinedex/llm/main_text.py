@@ -1,7 +1,7 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one per block element. Each line weighs as many characters of plain text as it
-has; links, menus, forms and other page furniture weigh nothing.
+has; links, menus, forms and other page furniture weigh nothing, but links inside the article count as its text.
 The weights are summed over sliding windows of lines. The text begins where the sum surges and ends where it dives
 to nothing; what lies between is kept.
 """
@@ -120,8 +120,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             open_tags.append(entry)
         lines[-1].place, lines[-1].doubtful = IN_MAIN * (main > 0) | IN_ARTICLE * (article > 0), doubtful > 0
     lines = _own_lines([line for line in lines if line.text])
+    has_article = any(line.place & IN_ARTICLE for line in lines)
     found = ((" ".join(unescape("".join(line.text)).split()), line.place, line) for line in lines)
-    return [(text, line.weight, place > 0)
+    return [(text, line.weight + (line.linked if place & IN_ARTICLE or place and not has_article else 0), place > 0)
             for text, place, line in found if text]
 
 

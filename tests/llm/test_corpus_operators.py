@@ -162,6 +162,16 @@ def test_main_text_finds_an_enclosed_article():
     assert main_text.main_text(f"<div>{text * 9}</div><div class=sidebar>{other}</div>") == text * 9
 
 
+def test_main_text_keeps_links_of_the_article():
+    links = "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(5))
+    page = f"""<div><a href=/>Home</a></div><article><h1><a href=/a>Title</a></h1><p>Text.</p><ul>{links}</ul><p>More text.</p>
+    <p><a href=/b>Closing link</a></p></article><div><a href=/c>Next</a></div>"""
+    sources = "\n".join(f"Source {i}" for i in range(5))
+    expected = f"Title\nText.\n{sources}\nMore text.\nClosing link"
+    assert main_text.main_text(page) == expected
+    assert main_text.main_text(f"<main><div><a href=/>Home</a></div>{page}</main>") == expected
+
+
 def test_language_models_are_distributions_and_tell_languages_apart(spark):
     rng = random.Random(3)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
