@@ -4,16 +4,20 @@ Every document is covered by overlapping windows of word shingles, in a few size
 window has a MinHash signature; templates with an equal value in any band are candidates. A notice lies whole in
 some window at most four times as large, so with 24 bands of one value a notice that holds 80 % of its
 template is retrieved with a probability over 0.999. Candidates are then verified exactly: the share of the
-template's shingles that the document has in and around the window.
+template's shingles that the document has in and around the window. If the license has a version, it must be there.
+
+SPDX-License-Identifier lines name their licenses themselves and are read as they stand.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +28,51 @@ BANDS = 24
 # Bytes of text whose windows are hashed at once, so that they stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
-# Names that notices use, by SPDX identifier.
+# GNU licenses by SPDX identifier: name and version.
+GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+# Names that notices use, by SPDX identifier; without a version where the notice gives none.
 NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "Apache": ("the Apache License",),
     "MIT": ("the MIT License", "the terms of the MIT License"),
+    "ISC": ("the ISC License",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0"),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "GPL": ("the GNU General Public License",),
+    "LGPL": ("the GNU Lesser General Public License",),
+    "AGPL": ("the GNU Affero General Public License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1", "the Mozilla Public License 1.1"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
+    "MPL": ("the Mozilla Public License",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
+for _key, (_name, _version) in GNU.items():
+    _long = _version if "." in _version else f"{_version}.0"
+    NAMES[_key] = (f"the {_name}, version {_version}", f"the {_name} v{_version}", f"the {_name} v{_long}")
+for _key, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _kind in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        NAMES[f"CC-{_key}-{_version}"] = (f"CC {_key} {_version}", f"a Creative Commons {_name} {_version} {_kind} License")
 VERBS = ("licensed under", "released under", "distributed under", "available under")
+# What the standard file headers say, whatever they call the program.
+GNU_HEADERS = (
+    "under the terms of the {} as published by the Free Software Foundation, either version {} of the License",
+    "under the terms of the {} as published by the Free Software Foundation; version {} of the License",
+    "under the terms of the {} version {} as published by the Free Software Foundation",
+)
+HEADERS = [(key, header.format(*names)) for key, names in GNU.items() for header in GNU_HEADERS] + [
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+]
 # Opening paragraphs of licenses that are often copied whole.
 TEXTS = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -56,8 +87,35 @@ TEXTS = {
 
 
 def notice_templates() -> list[tuple[str, str]]:
-    """(license, text) of all built-in templates: each verb with each name, and the longer texts."""
-    return [(key, f"{verb} {name}") for key, names in NAMES.items() for name in names for verb in VERBS] + [*TEXTS.items()]
+    """(license, text) of all built-in templates: each verb with each name, file headers, and the longer texts."""
+    return [(key, f"{verb} {name}") for key, names in NAMES.items() for name in names for verb in VERBS] + [
+        *HEADERS, *TEXTS.items()]
+
+
+_ID = r"\(*[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?\)*"
+_SPDX = re.compile(rf"(?<!\w)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:and|or|with)[ \t]+{_ID})*)", re.I | re.A)
+
+
+def spdx_licenses(text: str) -> Iterator[tuple[str, int, int]]:
+    """(license, start, end) for each license that an SPDX line names, with the place of the line's words.
+
+    Whether later versions are allowed does not matter, and exceptions (after `with`) are no licenses.
+    """
+    known = {name.lower(): name for name in [*NAMES, *TEXTS]}
+    for line in _SPDX.finditer(text):
+        for name in re.split(r"\s+(?:and|or)\s+", line[1], flags=re.I):
+            name = re.sub(r"(?:-only|-or-later|\+)$", "", name.split()[0].strip("()"), flags=re.I)
+            if name.upper() not in ("NONE", "NOASSERTION"):
+                yield known.get(name.lower(), name), line.start(), line.end()
+
+
+def _versioned(name: str, text: str, shingles: np.ndarray) -> np.ndarray:
+    """Those of a template's shingles, given in order, that hold the version in the license's name."""
+    version = re.search(r"-(\d+)(?:\.([1-9]\d*))?", name)
+    words = [re.sub(r"^v(?=\d)", "", word) for word in re.findall(r"[^\x00-/:-@\[-`{-\x7F]+", text.lower())]
+    wanted = [part for part in version.groups() if part] if version else []
+    spans = [words[i:i + SHINGLE] for i in range(len(shingles))]
+    return shingles[[bool(wanted) and any(span[k:k + len(wanted)] == wanted for k in range(len(span))) for span in spans]]
 
 
 @dataclass
@@ -93,11 +151,14 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, contai
     A license is reported once per row, with its best-contained template and the span of words (counted from 0,
     separated by white space and punctuation) that holds the template's shingles. Letter case does not matter.
     Null, empty and notice-free texts give no row, rows that repeat a doc_id are each scanned, and other columns
-    are ignored. Templates are a short list that every task holds; those without words are ignored.
+    are ignored. Templates are a short list that every task holds; those without words are ignored. SPDX lines are
+    read unless templates are given.
     """
+    tagged = templates is None
     templates = [t for t in (notice_templates() if templates is None else templates) if any(map(str.isalnum, t[1]))]
     hashes, starts = shingle_hashes(*word_hashes(pa.array([text for _, text in templates], pa.string()), False), SHINGLE)
     sets = [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:])]
+    versions = [_versioned(*template, hashes[a:b]) for template, a, b in zip(templates, starts, starts[1:])]
     names, groups = [name for name, _ in templates], _classes(sets)
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -105,16 +166,22 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, contai
         for batch in chunks(batches, size=CHUNK_BYTES):
             words, bounds = word_hashes(batch.column("text"), False)
             shingles, firsts = shingle_hashes(words, bounds, SHINGLE)
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            best: dict[tuple[int, str], tuple[float, int, int, int]] = {}
+            for document in _spdx_rows(batch.column("text")) if tagged else ():
+                text = batch.column("text")[document].as_py()
+                for name, start, end in spdx_licenses(text):
+                    _, counts = word_hashes(pa.array([text[:start], text[start:end]]), False)
+                    found = (1.0, -int(counts[1]), int(counts[2] - counts[1]), -1)
+                    best[document, name] = max(best.get((document, name), found), found)
             for document, template, low, high in _candidates(shingles, firsts, groups):
                 inside = np.flatnonzero(np.isin(shingles[low:high], sets[template]))
                 share = len(np.unique(shingles[low:high][inside])) / len(sets[template])
-                if share >= containment:
+                if share >= containment and (not len(versions[template]) or np.isin(versions[template], shingles[low:high]).any()):
                     start = low - int(firsts[document]) + int(inside[0])
-                    found = (share, -start, min(int(inside[-1] - inside[0]) + SHINGLE, int(bounds[document + 1] - bounds[document])))
+                    found = (share, -start, min(int(inside[-1] - inside[0]) + SHINGLE, int(bounds[document + 1] - bounds[document])), template)
                     key = (document, names[template])
                     best[key] = max(best.get(key, found), found)
-            keys = sorted(key for key in best if not _outdone(key, best))
+            keys = sorted(key for key in best if not _outdone(key, best, sets))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array([d for d, _ in keys], pa.int64())), pa.array([n for _, n in keys], pa.string()),
                 pa.array([best[k][0] for k in keys], pa.float64()), pa.array([-best[k][1] for k in keys], pa.int64()),
@@ -124,12 +191,21 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, contai
         find, f"doc_id {kind}, license string, containment double, first_word long, n_words long")
 
 
-def _outdone(key: tuple[int, str], best: dict[tuple[int, str], tuple[float, int, int]]) -> bool:
-    """Whether another license fits a part of the same words better, as another version of a license does."""
-    share, negative, size = best[key]
+def _spdx_rows(texts: pa.Array) -> list[int]:
+    return np.flatnonzero(pc.fill_null(pc.match_substring(texts, "SPDX-License-Identifier:", ignore_case=True), False)).tolist()
+
+
+def _outdone(key: tuple[int, str], best: dict[tuple[int, str], tuple[float, int, int, int]], sets: list[np.ndarray]) -> bool:
+    """Whether another license fits a part of the same words better, or as well with a template that includes this one.
+
+    Another version of a license does the first, and a name with its version the second.
+    """
+    share, negative, size, template = best[key]
     start = -negative
-    return any(document == key[0] and other > share and -at < start + size and start < length - at
-               for (document, _), (other, at, length) in best.items())
+    return any(document == key[0] and -at < start + size and start < length - at
+               and (other > share or other == share and min(template, longer) >= 0 and len(sets[template]) < len(sets[longer])
+                    and np.isin(sets[template], sets[longer]).all())
+               for (document, _), (other, at, length, longer) in best.items())
 
 
 def _candidates(shingles: np.ndarray, firsts: np.ndarray, groups: list[_Class]) -> Iterator[tuple[int, int, int, int]]:

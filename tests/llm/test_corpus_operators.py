@@ -134,6 +134,27 @@ def test_licenses_are_found_with_their_place(spark, corpus):
     assert [tuple(r) for r in sorted(found)] == [(1, "MIT", 1.0, 60, 5), (2, "GPL-3.0", 1.0, 3, 9)]
 
 
+def test_file_headers_and_versions_are_told_apart(spark):
+    header = """{0}/* This {1} is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU {2}General Public License
+     * as published by the Free Software Foundation; either version {3} of the License, or (at your option) any later version. */"""
+    cases = [(header.format("", "program", "", 2), {"GPL-2.0"}), (header.format("x ", "program", "", 3), {"GPL-3.0"}),
+             (header.format("", "library", "Lesser ", 2.1), {"LGPL-2.1"}), (header.format("", "library", "Lesser ", 3), {"LGPL-3.0"}),
+             (header.format("", "program", "Affero ", 3), {"AGPL-3.0"}),
+             ("Licensed under the GNU Lesser General Public License, version 2.1.", {"LGPL-2.1"}),
+             ("Licensed under the GNU General Public License, version 9.", {"GPL"}),
+             ("Licensed under the GNU General Public License.", {"GPL"}),
+             ("Licensed under the Apache License, Version 2.0 (the \"License\")", {"Apache-2.0"}),
+             ("Released under CC BY-NC-SA 3.0", {"CC-BY-NC-SA-3.0"}),
+             ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy", {"MPL-2.0"}),
+             ("// SPDX-License-Identifier: MIT\nint main", {"MIT"}),
+             ("SPDX-License-Identifier: (gpl-2.0-or-later WITH Classpath-exception-2.0) OR Zlib", {"GPL-2.0", "Zlib"})]
+    rows = [(i, text, None, 1) for i, (text, _) in enumerate(cases)]
+    found = license_scan.scan(_frame(spark, rows)).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(cases))] == [names for _, names in cases]
+    assert [(r["first_word"], r["n_words"]) for r in found if r["license"] == "MIT"] == [(0, 4)]
+
+
 def test_main_text_keeps_the_article():
     page = """<html><head><title>T</title><script>if (a < b) { "</p>" }</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies on this site to make it better for everybody who visits.</div>
