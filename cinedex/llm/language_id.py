@@ -2,8 +2,8 @@
 
 Each language has an interpolated Kneser-Ney model over character n-grams. All models share one table per order:
 n-gram hashes in sorted order, with one probability per language. A text is scored by every model, and the one
-with the lowest cross-entropy per character wins. A text that even its best model finds stranger than almost all
-labelled texts of that language is not accepted.
+with the lowest cross-entropy per character wins. A text that even its best model finds much stranger than
+labelled texts of that language usually are is not accepted.
 
 Letters are lower-cased, and every run of other characters is one space, so digits, symbols and punctuation do
 not decide.
@@ -24,8 +24,14 @@ UNKNOWN = "und"
 ORDER = 4
 # Labelled documents per language that the models are fitted on.
 TRAINING_DOCUMENTS = 400
-# Share of labelled documents that may count as stranger than their language.
-REJECTED_SHARE = 0.0005
+# A text is too strange if its cross-entropy is above the median of its language by this many median deviations, and by
+# this share of the median. Long texts hardly deviate, so one with a foreign passage needs the second allowance.
+DEVIATIONS = 8
+ALLOWANCE = 0.25
+# Labelled texts that a limit rests on, if need be of neighbouring lengths.
+LIMIT_TEXTS = 100
+# Cross-entropies are counted in steps of this size.
+STEP = 0.005
 CHUNK_CHARACTERS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -220,17 +226,42 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
         score, ", ".join(fields + [f"{name} {kind}" for name, kind in added.items()]))
 
 
-def accept(scored: DataFrame, labelled: str = "lang is not null", share: float = REJECTED_SHARE) -> DataFrame:
-    """Add accepted: false for `und`, and for texts stranger than their language's labelled texts.
+def accept(scored: DataFrame, labelled: str = "lang is not null") -> DataFrame:
+    """Add accepted: false for `und`, and for texts much stranger than their language's labelled texts.
 
-    `scored` is the stored result of `identify` with its lang column. For each language and length (in powers of
-    two), the limit is the cross-entropy that only `share` of the rows meeting `labelled` exceed, plus 2 %.
-    Where no labelled row has that language and length, every text is accepted.
+    `scored` is the stored result of `identify` with its lang column. Each language and length (in powers of two) has a
+    limit, from the median and the median deviation of the rows meeting `labelled`. Strange texts among these hardly move
+    it, so they are rejected too. Texts of a language without such a row are accepted.
     """
-    size = F.floor(F.log2(F.col("letters") + 1)).cast("int")
-    scored = scored.withColumn("_size", size)
-    limits = (scored.where(labelled).where("lang = lang_pred").groupBy("lang_pred", "_size")
-              .agg((1.02 * F.percentile_approx("cross_entropy", 1 - share, 100_000)).alias("_limit")))
+    scored = scored.withColumn("_size", F.floor(F.log2(F.col("letters") + 1)).cast("int"))
+    counts = (scored.where(labelled).where("lang = lang_pred")
+              .groupBy("lang_pred", "_size", F.round(F.col("cross_entropy") / STEP).cast("int").alias("step")).count().collect())
+    by_language: dict[str, list[tuple[int, int, int]]] = {}
+    for language, size, step, count in counts:
+        by_language.setdefault(language, []).append((size, step, count))
+    limits = [(language, size, limit) for language, rows in by_language.items() for size, limit in enumerate(_limits(np.array(rows)))]
+    limits = scored.sparkSession.createDataFrame(limits, "lang_pred string, _size int, _limit double")
     return (scored.join(F.broadcast(limits), ["lang_pred", "_size"], "left")
             .withColumn("accepted", (F.col("lang_pred") != UNKNOWN)
                         & F.coalesce(F.col("cross_entropy") <= F.col("_limit"), F.lit(True))).drop("_size", "_limit"))
+
+
+def _limits(counts: np.ndarray) -> list[float]:
+    """The highest usual cross-entropy for each length, from rows of length, cross-entropy in steps, and texts."""
+    sizes, steps, texts = counts.T
+    limits = []
+    for size in range(32):
+        distance = np.abs(sizes - size)
+        reach = next((d for d in range(32) if texts[distance <= d].sum() >= LIMIT_TEXTS), 32)
+        near = distance <= reach
+        middle = _median(steps[near], texts[near])
+        # A mean over a text of four times the length deviates half as much.
+        deviation = _median(np.abs(steps[near] - middle) * 2.0 ** ((sizes[near] - size) / 2), texts[near])
+        limits.append(float(STEP * (middle + max(DEVIATIONS * deviation, ALLOWANCE * middle))))
+    return limits
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    order = np.argsort(values)
+    total = np.cumsum(counts[order])
+    return float(values[order][np.searchsorted(total, total[-1] / 2)])

@@ -207,6 +207,20 @@ def test_language_models_are_distributions_and_tell_languages_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    rng = random.Random(4)
+    make = lambda letters, words: " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
+    clean = [(i, make("abcde" if i % 2 else "cdefg", 10 + i % 60), "x" if i % 2 else "y", 1) for i in range(600)]
+    models = language_id.train(_frame(spark, clean[:200]))
+    # Made-up garbage: letters of no learned language, some of it labelled as one, some longer than all labelled texts.
+    strange = [(1000 + i, make("pqrstuvwz", 20 + i), "x" if i % 2 else None, 1) for i in range(40)]
+    strange += [(2000, make("pqrstuvwz", 3000), None, 1)]
+    mixed = [(3000, f"{make('abcde', 55)} {make('pqrst', 2)}", None, 1), (3001, make("abcde", 3000), None, 1)]
+    scored = language_id.identify(_frame(spark, clean + strange + mixed), models)
+    accepted = {r["doc_id"] for r in language_id.accept(scored).where("accepted").collect()}
+    assert accepted == {i for i, *_ in clean + mixed}
+
+
 def test_toxicity_generalises_to_misspellings():
     clean = [_text(i, 40) for i in range(300)]
     insults = ["zorgnak", "zorgnaks", "plurvix"]  # made-up insults
