@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.llm import (
-    backoff_scores as backoff, decontamination, jaccard_join, language_id, license_scan, main_text, mixing, quality_rules,
-    sharding, toxicity)
+    backoff_scores as backoff, decontamination, jaccard_join, language_id, license_scan, main_text, mixing,
+    nearest_neighbours, quality_rules, sharding, toxicity)
 from cinedex.session import materialize, new_workspace
 
 SHARDS = 16
@@ -91,3 +91,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
     model = toxicity.train(docs.where("not held_out"), _read(spark, folder, "labels"))
     return toxicity.score(docs, model).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest_neighbours.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)
