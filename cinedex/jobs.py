@@ -10,17 +10,17 @@ listed with each job; the operator modules take any value.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.operators import changes as ch
 from cinedex.operators import documents as docs_op
-from cinedex.operators import analysis, quality, reports, search
-from cinedex.operators.drift import index_drift
+from cinedex.operators import analysis, drift, quality, reports, search
 from cinedex.operators.ranking import global_position
 from cinedex.plans import requests as request_jobs
-from cinedex.plans import sync
+from cinedex.plans import stored_search, sync
 from cinedex.plans.export import bulk_actions, write_bulk
 from cinedex.plans.postings_store import PostingsStore
 from cinedex.plans.suggest import suggest_genres
@@ -310,6 +310,18 @@ def catch_up_sync(spark: SparkSession, path: str) -> DataFrame:
     return store.written_since(first)
 
 
+def parallel_feed_sync(spark: SparkSession, path: str) -> DataFrame:
+    """The stored index after the film, person and genre feeds were synced by three writers at once, with who sent what."""
+    cat = _cat(spark, path)
+    store = _seeded_store(spark, path, "parallel-feeds", with_index=True)
+    sync.run_feeds_at_once(cat, store)
+    sent = reduce(DataFrame.unionByName, [
+        store.sent_ids(feed.cursor).select("id", F.lit(feed.cursor).alias("feed")) for feed in ch.STANDARD_FEEDS])
+    sent = sent.groupBy("id").agg(F.array_sort(F.collect_list("feed")).alias("sent_by"))
+    return store.documents().join(sent, "id", "left").select(
+        *DOCUMENT_FIELDS, F.coalesce("sent_by", F.array().cast("array<string>")).alias("sent_by"))
+
+
 def document_upsert(spark: SparkSession, path: str) -> DataFrame:
     """The stored index (valid bodies) after upserting one incremental cycle."""
     cat = _cat(spark, path)
@@ -424,6 +436,12 @@ def nested_match(spark: SparkSession, path: str) -> DataFrame:
     return search.nested_match(spark, postings, "actors", "Anast Anlo")
 
 
+def same_entry_match(spark: SparkSession, path: str) -> DataFrame:
+    """Films in which one and the same actor is called both 'Anast' and 'Anlo'."""
+    _, postings = _search_index(spark, path, ["actors.name"])
+    return search.same_entry_match(spark, postings, "actors", ["Anast", "Anlo"])
+
+
 def all_fields_search(spark: SparkSession, path: str) -> DataFrame:
     """Free text 'N//A' against every field."""
     docs, postings = _search_index(spark, path, analysis.FLAT_TEXT_FIELDS)
@@ -498,7 +516,15 @@ def _refreshed_postings(spark: SparkSession, path: str) -> PostingsStore:
 
 
 def index_drift_audit(spark: SparkSession, path: str) -> DataFrame:
-    return index_drift(_cat(spark, path), read_table(spark, path, "index_docs"))
+    return drift.index_drift(_cat(spark, path), read_table(spark, path, "index_docs"))
+
+
+def index_repair(spark: SparkSession, path: str) -> DataFrame:
+    """The upserts and deletes that mend the stored index; they are applied to it, and rejected films are quarantined."""
+    changes = materialize(drift.index_repair(_cat(spark, path), read_table(spark, path, "index_docs")))
+    store = _seeded_store(spark, path, "index-repair", with_index=True)
+    store.commit(changes.where("action != 'delete'"), {}, deletes=changes.where("action = 'delete'").select("id"))
+    return changes.where("action != 'reject'").select("id", "action", *[f for f in DOCUMENT_FIELDS if f != "id"])
 
 
 def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
@@ -527,6 +553,19 @@ def zero_hit_requests(spark: SparkSession, path: str) -> DataFrame:
     return request_jobs.zero_hit_requests(spark, read_table(spark, path, "search_requests"), docs, postings)
 
 
+def stored_index_search(spark: SparkSession, path: str) -> DataFrame:
+    """Logged searches on the standing index that a first load and one sync cycle have left on disk."""
+    return stored_search.stored_index_search(read_table(spark, path, "search_requests"), _refreshed_postings(spark, path))
+
+
+def search_impact_report(spark: SparkSession, path: str) -> DataFrame:
+    """Hits that each logged search gains and loses when documents rebuilt from the sources replace the stored index."""
+    cat = _cat(spark, path)
+    old = quality.parse_documents(read_table(spark, path, "index_docs")).select(*DOCUMENT_FIELDS)
+    return request_jobs.search_impact(read_table(spark, path, "search_requests"), materialize(old),
+                                      materialize(quality.valid_documents(cat)))
+
+
 def popular_query_terms(spark: SparkSession, path: str) -> DataFrame:
     apply_conf(spark)
     return request_jobs.popular_query_terms(read_table(spark, path, "search_requests"), 50)

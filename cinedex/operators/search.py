@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from cinedex.functions.stemmers import osa_distance_udf
 from cinedex.functions.text import stop_words, words
-from cinedex.operators.analysis import FLAT_TEXT_FIELDS, NESTED_FIELDS, is_flat, term_map
+from cinedex.operators.analysis import FLAT_TEXT_FIELDS, NESTED_FIELDS, field_statistics, is_flat, term_map
 from cinedex.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from cinedex.operators.ranking import top_k_per_group
 from cinedex.session import materialize
@@ -94,7 +94,15 @@ def deletion_variants(df: DataFrame, col: str, max_deletions: Column) -> DataFra
 
 
 def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
-    """(qkey, field, qterm, term, edits): vocabulary terms within the automatic edit allowance.
+    """(qkey, field, qterm, term, edits): the nearest vocabulary terms within the automatic edit allowance."""
+    within = fuzzy_candidates(qterms, vocabulary)
+    capped = top_k_per_group(within, ["qkey", "field", "qterm"], [F.asc("edits"), F.asc("term")], max_expansions,
+                             name="_rank", salt_key="term")
+    return capped.select("qkey", "field", "qterm", "term", F.col("edits").cast("int"))
+
+
+def fuzzy_candidates(qterms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(qkey, field, qterm, k, term, edits): all vocabulary terms within the automatic edit allowance k.
 
     Two strings within k edits (optimal string alignment) share a string reached
     by at most k deletions from each, so candidates come from an equi-join on
@@ -121,19 +129,21 @@ def fuzzy_expansions(qterms: DataFrame, vocabulary: DataFrame, max_expansions: i
     cands = materialize(cands)
     pairs = cands.select("qterm", "term").distinct()
     scored = pairs.select("qterm", "term", osa_distance_udf("qterm", "term").alias("edits"))
-    within = cands.join(scored, ["qterm", "term"]).where(F.col("edits") <= F.col("k"))
-    capped = top_k_per_group(within, ["qkey", "field", "qterm"], [F.asc("edits"), F.asc("term")], max_expansions,
-                             name="_rank", salt_key="term")
-    return capped.select("qkey", "field", "qterm", "term", F.col("edits").cast("int"))
+    return cands.join(scored, ["qterm", "term"]).where(F.col("edits") <= F.col("k"))
 
 
 # ------------------------------------------------------------------ scoring
 
 def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] | None = None,
                   with_matched: bool = False, extra: DataFrame | None = None,
-                  slices: int | None = None) -> DataFrame:
+                  slices: int | None = None, by_unit: bool = False, statistics: DataFrame | None = None) -> DataFrame:
     """(qkey, field, field_order, id, score, entries[, matched]) for every clause hit.
 
+    With `by_unit`, a row (qkey, field, field_order, id, element, s) for every unit that a clause hits instead.
+
+    `statistics` gives (field, units, avg_length) where they are known; `postings` then needs to hold only
+    the terms of the clauses and those within their edit allowance.
+
     The analyzed query terms and their expansions are materialized once; their
     row count bounds every query-side table (at most MAX_EXPANSIONS + 1 rows per
     query term), which decides whether those tables are broadcast.
@@ -166,9 +176,7 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
     hits = postings.join(needed_terms, ["field", "term"])
     df = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     fields = expanded.select("field").distinct()
-    units = (postings.join(F.broadcast(fields), "field", "left_semi")
-             .select("field", "id", "element", "length").dropDuplicates(["field", "id", "element"])
-             .groupBy("field").agg(F.count(F.lit(1)).alias("units"), F.avg("length").alias("avg_length")))
+    units = field_statistics(postings.join(F.broadcast(fields), "field", "left_semi")) if statistics is None else statistics
     exp = (expanded.join(side(df), ["field", "term"])
            .withColumn("df_star", F.max("df").over(_by_query_term()))
            .withColumn("weight", 1 - F.col("edits") / F.least(F.char_length("qterm"), F.char_length("term")))
@@ -192,6 +200,8 @@ def score_clauses(clause_df: DataFrame, postings: DataFrame, stops: list[str] |
         contrib = contrib.repartition("qkey", "id")
         keys = ["qkey", "field", "field_order", "id"]
     per_unit = contrib.groupBy(*keys, "element").agg(F.sum("s").alias("s"))
+    if by_unit:
+        return per_unit
     per_field = per_unit.groupBy(*keys).agg(F.avg("s").alias("score"), F.count(F.lit(1)).cast("int").alias("entries"))
     if with_matched:
         matched = contrib.groupBy(*keys).agg(F.count_distinct("qterm").cast("int").alias("matched"))
@@ -251,6 +261,23 @@ def nested_match(spark: SparkSession, postings: DataFrame, path: str, text: str)
     return score_clauses(_single(spark, [(field, text, False, 0)]), postings).select("id", "score", "entries")
 
 
+def same_entry_match(spark: SparkSession, postings: DataFrame, path: str, must: list[str]) -> DataFrame:
+    """Documents with a nested entry that meets every clause at once; clauses met by different entries do not combine.
+
+    An entry's score is the sum over its clauses, a document's the mean over its matching entries. A clause without
+    terms matches nothing.
+    """
+    field = f"{path}.name"
+    if field not in NESTED_FIELDS:
+        raise ValueError(f"{path} is not a nested path")
+    if not must:
+        raise ValueError("give at least one clause")
+    rows = [(f"c{i}", field, text, False, 0) for i, text in enumerate(must)]
+    met = score_clauses(clauses(spark, rows), postings, by_unit=True)
+    entries = met.groupBy("id", "element").agg(F.count(F.lit(1)).alias("met"), F.sum("s").alias("s")).where(F.col("met") == len(must))
+    return entries.groupBy("id").agg(F.avg("s").alias("score"), F.count(F.lit(1)).cast("int").alias("entries"))
+
+
 def bool_must(spark: SparkSession, postings: DataFrame, must: list[tuple[str, str]]) -> DataFrame:
     """Documents matching every (field, text) clause; scores add."""
     rows = [(f"c{i}", field, text, False, 0) for i, (field, text) in enumerate(must)]

@@ -1,7 +1,7 @@
 """Sync cycles: detect changes, fan out, rebuild, validate, upsert, advance cursors.
 
-One cycle is one batch job over all requested feeds: a single writer, so three
-feeds can never overwrite each other's newer documents. Each feed's upper
+One cycle is one batch job over all requested feeds. Several cycles, of the same or of different feeds,
+may run on one store at the same time. Each feed's upper
 bound (its high-water mark) is fixed before anything is built, so lazy
 re-evaluation cannot move a cursor past rows that were not written. Cursors are
 written only after the documents; a restart resumes from the last committed
@@ -11,6 +11,8 @@ cursors and rewrites an unfinished cycle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,8 +42,14 @@ def _bounded_changes(cat: Catalogue, feed, cursor, lookback, batch_size):
 
 
 def run_cycle(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS, lookback: dt.timedelta | None = None,
-              batch_size: int | None = None, cursors: dict | None = None) -> CycleResult:
-    """Run one sync cycle against the store; returns the cycle's valid documents."""
+              batch_size: int | None = None, cursors: dict | None = None, writer: str | None = None,
+              reload: Callable[[], Catalogue] | None = None) -> CycleResult:
+    """Run one sync cycle against the store; returns the cycle's valid documents.
+
+    `writer` names the cycle's writer in the store. If another writer sends some of the same films meanwhile, they are built
+    again, from the catalogue that `reload` gives (without it, from `cat`, whose files must then not be replaced).
+    """
+    seen = store.attempts()
     saved = store.cursor_values() if cursors is None else dict(cursors)
     per_feed = {f.cursor: _bounded_changes(cat, f, saved.get(f.cursor), lookback, batch_size) for f in feeds}
     union = None
@@ -57,14 +65,19 @@ def run_cycle(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS, lookba
         fixed = per_feed[feed.cursor].where(F.col("updated_at") <= F.lit(marks[feed.cursor]).cast("timestamp_ntz"))
         ids = reached_ids(cat, feed, fixed)
         affected = ids if affected is None else affected.unionByName(ids)
-    new_cursors = dict(saved)
-    for feed, mark in marks.items():
-        old = saved.get(feed)
-        new_cursors[feed] = mark if old is None or mark > old else old
+    moved = {feed: mark if saved.get(feed) is None else max(mark, saved[feed]) for feed, mark in marks.items()}
     # The build joins these ids to several tables; films that do not exist drop out there.
     affected = materialize(affected.distinct())
-    cycle = store.commit(checked_documents(cat, ids=affected), new_cursors)
-    return CycleResult(cycle, marks, store.cycle_documents(cycle))
+    cycle = store.commit(checked_documents(cat, ids=affected), moved, writer=writer, seen=seen,
+                         rebuild=lambda ids: checked_documents(reload() if reload else cat, ids=ids))
+    return CycleResult(cycle, marks, store.cycle_documents(cycle, writer))
+
+
+def run_feeds_at_once(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS) -> None:
+    """One cycle for each feed, by as many writers at the same time; each is named in the store after its feed's cursor."""
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        for done in [pool.submit(run_cycle, cat, store, feeds=(feed,), writer=feed.cursor) for feed in feeds]:
+            done.result()
 
 
 def newest_per_table(cat: Catalogue, feeds=STANDARD_FEEDS) -> dict:

@@ -53,9 +53,10 @@ def start_sync_stream(spark: SparkSession, changes: DataFrame, catalogue: Callab
     store.bootstrap()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cat = catalogue()
+        seen, cat = store.attempts(), catalogue()
         ids = films_for_records(cat, batch)
-        store.commit(checked_documents(cat, ids=ids), store.cursor_values(), writer=checkpoint, batch=batch_id)
+        store.commit(checked_documents(cat, ids=ids), {}, writer=checkpoint, batch=batch_id, seen=seen,
+                     rebuild=lambda shared: checked_documents(catalogue(), ids=shared))
 
     writer = changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)

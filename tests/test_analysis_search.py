@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cinedex.functions.stemmers import english_stem, osa_distance, porter_stem, russian_stem
@@ -5,7 +6,7 @@ from cinedex.functions.text import words
 from cinedex.operators import analysis, search
 from cinedex.operators.quality import valid_documents
 from cinedex.operators.ranking import global_position, top_k_per_group
-from golden import catalogue
+from golden import catalogue, day
 
 
 def tokens_of(spark, text):
@@ -113,3 +114,17 @@ def test_lookup_join_splits_hot_keys_without_changing_the_result(spark):
         plain = facts.join(dim, facts.k == dim.dk, how)
         split = lookup_join(facts, dim, "k", "dk", how, limit=10, hot_rows=100, max_hot=5)
         assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
+
+
+def test_clauses_must_meet_in_one_entry(spark):
+    people = [("p1", "Greg Camp", day(1), day(1)), ("p2", "Greg Stone", day(1), day(1)), ("p3", "Ann Camp", day(1), day(1))]
+    credits = [("f1", "p1", "actor"), ("f1", "p3", "actor"), ("f2", "p2", "actor"), ("f2", "p3", "actor")]
+    postings = analysis.term_postings(valid_documents(catalogue(spark, people=people, credits=credits)), ["actors.name"])
+    match = lambda *texts: {r["id"]: (round(r["score"], 9), r["entries"]) for r in
+                            search.same_entry_match(spark, postings, "actors", list(texts)).collect()}
+    nested = {r["id"]: (round(r["score"], 9), r["entries"]) for r in search.nested_match(spark, postings, "actors", "greg camp").collect()}
+    assert match("greg camp") == nested and set(nested) == {"f1", "f2"}
+    both = match("CAMP", "greg")
+    assert both.keys() == {"f1"} and both["f1"][1] == 1 and both == match("greg", "camp")
+    assert match("greg", "greg")["f2"][0] == pytest.approx(2 * match("greg")["f2"][0])
+    assert match("greg", "...") == {} and match("stone", "ann") == {}
