@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators import changes as ch
 from cinedex.operators import documents as docs_op
-from cinedex.operators import analysis, drift, quality, reports, search
+from cinedex.operators import analysis, batches, cleaning, drift, people, quality, reports, search
 from cinedex.operators.ranking import global_position
 from cinedex.plans import requests as request_jobs
 from cinedex.plans import stored_search, sync
@@ -132,6 +132,14 @@ def terms_facet(spark: SparkSession, path: str) -> DataFrame:
     return reports.terms_facet(_valid_docs(spark, path), 100)
 
 
+def person_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One document per named person, written to a target of its own and read back."""
+    cat = _cat(spark, path)
+    out = new_workspace(spark, "people")
+    people.person_documents(cat.person, quality.valid_documents(cat)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def sort_by_title(spark: SparkSession, path: str) -> DataFrame:
     """First 10 documents by raw title, ascending."""
     return reports.sort_by_title(_valid_docs(spark, path), 10, True)
@@ -322,6 +330,26 @@ def parallel_feed_sync(spark: SparkSession, path: str) -> DataFrame:
         *DOCUMENT_FIELDS, F.coalesce("sent_by", F.array().cast("array<string>")).alias("sent_by"))
 
 
+def catch_up_plan(spark: SparkSession, path: str) -> DataFrame:
+    """Every cycle that `catch_up_sync` will run, with its time range, changed rows and films."""
+    return batches.catch_up_plan(_cat(spark, path), _cursors(spark, path), 500)
+
+
+def feed_gap_resync(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of the films reached by changes that the change feed never delivered; the missed rows are stored as a table."""
+    cat = _cat(spark, path)
+    root = new_workspace(spark, "feed-gaps")
+    sync.missed_changes(cat, read_table(spark, path, "row_changes")).write.parquet(f"{root}/missed")
+    store = DocumentStore(spark, f"{root}/target").bootstrap()
+    return store.cycle_documents(sync.resync_missed(cat, store, spark.read.parquet(f"{root}/missed")))
+
+
+def clean_catalogue_build(spark: SparkSession, path: str) -> DataFrame:
+    """Documents built from the cleaned catalogue, upserted into a target that holds the stored index."""
+    store = _seeded_store(spark, path, "clean-build", with_index=True)
+    return store.cycle_documents(store.commit(quality.checked_documents(cleaning.clean_catalogue(_cat(spark, path))), {}))
+
+
 def document_upsert(spark: SparkSession, path: str) -> DataFrame:
     """The stored index (valid bodies) after upserting one incremental cycle."""
     cat = _cat(spark, path)

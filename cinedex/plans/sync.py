@@ -14,11 +14,14 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedex.operators.changes import STANDARD_FEEDS, batch_bound, feed_changes, reached_ids
+from cinedex.operators.batches import batch_times
+from cinedex.operators.changes import STANDARD_FEEDS, batch_bound, changed_rows, feed_changes, reached_ids
 from cinedex.operators.quality import checked_documents
 from cinedex.plans.store import DocumentStore
 from cinedex.session import materialize
@@ -32,8 +35,10 @@ class CycleResult:
     documents: DataFrame | None
 
 
-def _bounded_changes(cat: Catalogue, feed, cursor, lookback, batch_size):
+def _bounded_changes(cat: Catalogue, feed, cursor, lookback, batch_size, until=None):
     changes = feed_changes(cat, feed, cursor, lookback)
+    if until is not None:
+        return changes.where(F.col("updated_at") <= F.lit(until).cast("timestamp_ntz"))
     if batch_size is not None:
         bound = batch_bound(changes, batch_size)
         if bound is not None:
@@ -43,15 +48,18 @@ def _bounded_changes(cat: Catalogue, feed, cursor, lookback, batch_size):
 
 def run_cycle(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS, lookback: dt.timedelta | None = None,
               batch_size: int | None = None, cursors: dict | None = None, writer: str | None = None,
-              reload: Callable[[], Catalogue] | None = None) -> CycleResult:
+              reload: Callable[[], Catalogue] | None = None, until: dict | None = None) -> CycleResult:
     """Run one sync cycle against the store; returns the cycle's valid documents.
 
+    A cycle takes all changes after the cursors, or for each feed the oldest `batch_size` with their ties, or those up to
+    the feed's time in `until`.
+
     `writer` names the cycle's writer in the store. If another writer sends some of the same films meanwhile, they are built
     again, from the catalogue that `reload` gives (without it, from `cat`, whose files must then not be replaced).
     """
     seen = store.attempts()
     saved = store.cursor_values() if cursors is None else dict(cursors)
-    per_feed = {f.cursor: _bounded_changes(cat, f, saved.get(f.cursor), lookback, batch_size) for f in feeds}
+    per_feed = {f.cursor: _bounded_changes(cat, f, saved.get(f.cursor), lookback, batch_size, (until or {}).get(f.cursor)) for f in feeds}
     union = None
     for changes in per_feed.values():
         union = changes if union is None else union.unionByName(changes)
@@ -80,6 +88,25 @@ def run_feeds_at_once(cat: Catalogue, store: DocumentStore, feeds=STANDARD_FEEDS
             done.result()
 
 
+def missed_changes(cat: Catalogue, row_changes: DataFrame, feeds=STANDARD_FEEDS) -> DataFrame:
+    """(feed, id, updated_at, delivered): rows whose latest change the change feed has not delivered, with the newest that it has."""
+    delivered = row_changes.where(F.col("updated_at").isNotNull()).groupBy(F.col("feed").alias("_feed"), "entity_id").agg(
+        F.max("updated_at").alias("delivered"))
+    parts = [feed_changes(cat, feed, None).withColumn("_table", F.lit(feed.table)) for feed in feeds]
+    rows = reduce(DataFrame.unionByName, parts)
+    late = F.col("delivered").isNull() | (F.col("delivered") < F.col("updated_at"))
+    return rows.join(delivered, (F.col("_table") == F.col("_feed")) & (F.col("id") == F.col("entity_id")), "left").where(
+        late).select("feed", "id", "updated_at", "delivered")
+
+
+def resync_missed(cat: Catalogue, store: DocumentStore, missed: DataFrame, feeds=STANDARD_FEEDS) -> int:
+    """Rebuild and upsert the films that missed changes reach; cursors stay as they are. Returns the cycle."""
+    seen = store.attempts()
+    reached = [reached_ids(cat, feed, missed.where(F.col("feed") == feed.cursor)) for feed in feeds]
+    ids = materialize(reduce(DataFrame.unionByName, reached).distinct())
+    return store.commit(checked_documents(cat, ids=ids), {}, seen=seen, rebuild=lambda shared: checked_documents(cat, ids=shared))
+
+
 def newest_per_table(cat: Catalogue, feeds=STANDARD_FEEDS) -> dict:
     union = None
     for feed in feeds:
@@ -99,14 +126,20 @@ def catch_up(cat: Catalogue, store: DocumentStore, batch_size: int = 500, feeds=
              max_cycles: int | None = None) -> tuple[int, int]:
     """Repeat bounded cycles until no feed has changes after its cursor.
 
-    Returns (first cycle written, number of cycles). Each cycle's cursors are
+    All batches are planned at once, from one count of the times of change, so no cycle searches the sources for its limits.
+    What changes meanwhile is planned after them. Returns (first cycle written, number of cycles). Each cycle's cursors are
     committed after its documents, so a stop between cycles loses nothing.
     """
     first = store.committed_cycle() + 1
     cycles = 0
-    while max_cycles is None or cycles < max_cycles:
-        result = run_cycle(cat, store, feeds=feeds, batch_size=batch_size)
-        if result.cycle is None:
-            break
-        cycles += 1
-    return first, cycles
+    while True:
+        times = batch_times(changed_rows(cat, store.cursor_values(), feeds), batch_size)
+        ends = times.groupBy("feed", "cycle").agg(F.max("updated_at").alias("end")).orderBy("cycle").collect()
+        if not ends:
+            return first, cycles
+        until: dict = {}
+        for cycle, batch in groupby(ends, key=lambda r: r["cycle"]):
+            if max_cycles is not None and cycles == max_cycles:
+                return first, cycles
+            until |= {r["feed"]: r["end"] for r in batch}  # a feed without further batches stays at its last end
+            cycles += run_cycle(cat, store, feeds=feeds, until=until).cycle is not None

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinedex.operators.joins import lookup_join
+from cinedex.operators.ranking import global_position
 from cinedex.schema import SOURCE_SCHEMAS
 from cinedex.session import materialize
 from cinedex.sources.tables import Catalogue, checked_columns
@@ -22,11 +24,10 @@ SPLIT_KEYS = {"film_work": "id", "person": "id", "genre": "id", "person_film_wor
 MAX_ROWS = 10_000
 
 
-def key_ranges(table: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFrame:
-    """(lower, upper, rows): disjoint ranges of a text key that together hold every row, null keys in the first.
+def _blocks(table: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """(key, n, first, last): every key with its rows, and the blocks of max_rows rows that its first and last row fall in.
 
-    lower is inclusive and upper exclusive, in binary order; null means open. A range has more than `max_rows` rows
-    only if they share one key. An empty table has one open range.
+    Keys of equal (first, last) form a range: those that lie whole in one block, or a key across blocks alone.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be positive")
@@ -37,15 +38,27 @@ def key_ranges(table: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFram
     parts = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
     so_far = F.sum("n").over(Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
     ends = placed.withColumn("end", so_far).join(F.broadcast(parts), "part").withColumn("end", F.col("end") + F.col("before"))
-    # Count off blocks of max_rows rows. Keys that lie whole in one block are a range, a key across blocks is its own.
-    first, last = F.expr(f"(end - n) div {max_rows}"), F.expr(f"(end - 1) div {max_rows}")
-    ranges = materialize(ends.groupBy(first.alias("first"), last.alias("last"))
-                         .agg(F.min("key").alias("start"), F.sum("n").alias("rows")))
+    return ends.select("key", "n", F.expr(f"(end - n) div {max_rows}").alias("first"), F.expr(f"(end - 1) div {max_rows}").alias("last"))
+
+
+def _ranges(blocks: DataFrame) -> DataFrame:
+    ranges = materialize(blocks.groupBy("first", "last").agg(F.min("key").alias("start"), F.sum("n").alias("rows")))
     if ranges.isEmpty():
-        return table.sparkSession.sql("select cast(null as string) lower, cast(null as string) upper, 0L rows")
-    order = Window.orderBy("start")
-    return ranges.select(F.when(F.row_number().over(order) > 1, F.col("start")).alias("lower"),
-                         F.lead("start").over(order).alias("upper"), "rows")
+        return blocks.sparkSession.sql("select cast(null as string) lower, cast(null as string) upper, 0L rows")
+    # Ranges are in the order of their blocks, so each one's neighbours are found by number, not by sorting all in one task.
+    numbered = global_position(ranges, [F.asc("start")], "number")
+    following = numbered.select((F.col("number") - 1).alias("number"), F.col("start").alias("upper"))
+    return numbered.join(following, "number", "left").select(
+        F.when(F.col("number") > 1, F.col("start")).alias("lower"), "upper", "rows")
+
+
+def key_ranges(table: DataFrame, key: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """(lower, upper, rows): disjoint ranges of a text key that together hold every row, null keys in the first.
+
+    lower is inclusive and upper exclusive, in binary order; null means open. A range has more than `max_rows` rows
+    only if they share one key. An empty table has one open range.
+    """
+    return _ranges(_blocks(table, key, max_rows))
 
 
 def range_predicate(key: str, lower: str | None, upper: str | None) -> str:
@@ -57,13 +70,24 @@ def range_predicate(key: str, lower: str | None, upper: str | None) -> str:
 
 
 def write_snapshot(catalogue: Catalogue, folder: str, max_rows: int = MAX_ROWS) -> DataFrame:
-    """Store all tables as Parquet in a new folder; returns (source, lower, upper, rows), the ranges of what it holds."""
+    """Load all tables range by range into Parquet in a new folder; returns (source, lower, upper, rows).
+
+    The ranges are worked out from the keys first. Every row is then sent to its range, and the snapshot is stored in the order
+    of the ranges, so that a later read of one touches few files. A snapshot whose ranges do not hold what was planned, as rows came
+    or went meanwhile, is refused.
+    """
     found = []
     for name, key in SPLIT_KEYS.items():
         table = getattr(catalogue, name)
-        table.write.parquet(f"{folder}/{name}.parquet")
-        stored = table.sparkSession.read.parquet(f"{folder}/{name}.parquet")
-        found.append(key_ranges(stored, key, max_rows).select(F.lit(name).alias("source"), "lower", "upper", "rows"))
+        blocks = materialize(_blocks(table, key, max_rows))
+        # One film may hold a large share of the links: its rows are then not gathered by the join.
+        rows = lookup_join(table.withColumn("_key", F.coalesce(F.col(key), F.lit(""))), blocks, "_key", "key")
+        rows.repartitionByRange("first", "last", "_key").select(*table.columns).write.parquet(f"{folder}/{name}.parquet")
+        stored = table.sparkSession.read.parquet(f"{folder}/{name}.parquet").groupBy(
+            F.coalesce(F.col(key), F.lit("")).alias("key")).agg(F.count(F.lit(1)).alias("stored"))
+        if not blocks.join(stored, "key", "full").where(~F.col("n").eqNullSafe(F.col("stored"))).isEmpty():
+            raise ValueError(f"table {name} changed while it was loaded")
+        found.append(_ranges(blocks).select(F.lit(name).alias("source"), "lower", "upper", "rows"))
     return reduce(DataFrame.unionByName, found)
 
 
