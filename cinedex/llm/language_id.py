@@ -181,7 +181,8 @@ def cross_entropies(models: Models, texts: list[str | None]) -> tuple[np.ndarray
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, order: int = ORDER) -> Models:
     """Models of every language in `labelled(doc_id, text, lang)`; rows with a null language or text are ignored.
 
-    At most `documents` texts per language reach the driver, chosen by a hash of their ids.
+    At most `documents` texts per language reach the driver, chosen by a hash of their ids. Without any labelled text there are no
+    models, and `identify` knows no language.
     """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = labelled.where("lang is not null and text is not null")
@@ -190,16 +191,14 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, order: int =
     texts: dict[str, list[str]] = {}
     for row in chosen:
         texts.setdefault(row["lang"], []).append(row["text"])
-    if not texts:
-        raise ValueError("no labelled text to learn a language from")
-    return fit(texts, order)
+    return fit(texts, order) if texts else Models([], 1)
 
 
 def identify(docs: DataFrame, models: Models) -> DataFrame:
     """The rows of `docs(doc_id, text, ...)` without the text, with lang_pred, score, cross_entropy and letters.
 
     lang_pred is the language with the lowest cross-entropy, ties going to the first in alphabetical order, or
-    `und` where the text is null or has no letter. score is the winner's share of the likelihood over twenty
+    `und` where the text is null or has no letter, or there are no models. score is the winner's share of the likelihood over twenty
     characters, 0 for `und`. Columns of these names in `docs` are replaced.
     """
     names = np.array(models.languages, object)
@@ -211,6 +210,9 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
             edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(texts)]
             if not texts:
                 continue
+            if not models.languages:
+                yield frame.assign(lang_pred=UNKNOWN, score=0.0, cross_entropy=0.0, letters=0)
+                continue
             found = [cross_entropies(models, texts[a:b]) for a, b in zip(edges, edges[1:])]
             entropies, letters = (np.concatenate(part) for part in zip(*found))
             best = entropies.argmin(axis=1)

@@ -1,6 +1,7 @@
 """Toxicity scores from a linear model over subword embeddings.
 
-A word is the bag of its character n-grams, so a misspelling shares most of its vectors with the word it hides. The
+A word is the bag of its character n-grams and of itself, so a misspelling shares most of its vectors with the word it hides,
+and a word that is made of harmless parts can still be told apart. The
 vectors of the bag are averaged and go into a linear softmax over clean and toxic; vectors and softmax are trained
 together, each word carrying the labels of the documents it occurs in. A document is as toxic as its most toxic
 word, because a few insults in a long text would vanish in an average over all of it. A last calibration, on
@@ -24,8 +25,12 @@ from cinedex.llm.language_id import characters
 TRAINING_DOCUMENTS = 2000
 LENGTHS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
+# How many n-grams the whole word counts as much as in its bag. Whole words have as many buckets of their own.
+WHOLE = 2
 DIMENSIONS = 8
 EPOCHS = 60
+# How strongly vectors and softmax are held near zero.
+DECAY = 0.02
 # Words in fewer of the fitted documents say nothing about either class.
 MIN_DOCUMENTS = 2
 CHUNK_CHARACTERS = 1 << 20
@@ -61,12 +66,22 @@ def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
             owners.append(word[inside])
     if not found:
         return np.empty(0, np.int32), np.empty(0, np.int64), gaps[starts]
+    at = np.flatnonzero(space)
+    lengths = np.diff(np.append(at, len(points)))
+    letters = (points.astype(np.uint64) + np.uint64(1)) * _STEP
+    letters = (letters ^ (letters >> np.uint64(29))) * (2 * (np.arange(len(points)) - np.repeat(at, lengths)) + 3).astype(np.uint64)
+    whole = np.add.reduceat(letters ^ (letters >> np.uint64(31)), at) * _STEP
+    named = np.flatnonzero(lengths > 1)
+    found.append(np.repeat(BUCKETS + (whole[named] >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32), WHOLE))
+    owners.append(np.repeat(named, WHOLE))
     return np.concatenate(found), np.concatenate(owners), gaps[starts]
 
 
 def word_margins(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The margin of every word, and each text's first word; every text has one empty word at its end."""
     buckets, owners, starts = subwords(texts)
+    known = ~np.isnan(model.margins[buckets])  # a new word is only the bag of its n-grams
+    buckets, owners = buckets[known], owners[known]
     counts = np.bincount(owners, minlength=starts[-1])
     sums = np.bincount(owners, model.margins[buckets], minlength=starts[-1])
     return np.where(counts > 0, sums / np.maximum(counts, 1) + model.bias, -np.inf), starts
@@ -76,6 +91,8 @@ def scores(model: Model, texts: list[str | None]) -> np.ndarray:
     """Probability that each text is toxic; a text without letters has no toxic word and scores lowest."""
     if not texts:
         return np.empty(0)
+    if not model.slope:
+        return np.full(len(texts), 1 / (1 + np.exp(-model.offset)))
     margins, starts = word_margins(model, texts)
     highest = np.maximum.reduceat(margins, starts[:-1])
     with np.errstate(over="ignore"):
@@ -83,21 +100,32 @@ def scores(model: Model, texts: list[str | None]) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
-    """Fit the vectors and the softmax on half of the texts, and the calibration on the others."""
+    """Fit the vectors and the softmax on half of the texts, and the calibration on the others.
+
+    Where these texts teach nothing, as one class has none or no word occurs in two of them, every text gets one score: the share of toxic
+    ones, with one more of each class.
+    """
     toxic = np.asarray(toxic, float)
-    half = np.random.default_rng(seed).permutation(len(texts)) % 2 == 0
-    model = _fit_vectors([text for text, own in zip(texts, half) if own], toxic[half], seed)
-    margins, starts = word_margins(model, [text for text, own in zip(texts, half) if not own])
-    highest, truth = np.maximum.reduceat(margins, starts[:-1]), toxic[~half]
+    constant = Model(np.zeros(2 * BUCKETS), 0.0, 0.0, float(np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1))))
+    if len(np.unique(toxic)) < 2:
+        return constant
+    fitted = np.random.default_rng(seed).permutation(len(texts)) % 2 > 0
+    model = _fit_vectors([text for text, own in zip(texts, fitted) if own], toxic[fitted], seed)
+    if model is None:
+        return constant
+    margins, starts = word_margins(model, [text for text, own in zip(texts, fitted) if not own])
+    highest, truth = np.maximum.reduceat(margins, starts[:-1]), toxic[~fitted]
     known = np.isfinite(highest)
     model.slope, model.offset = _logistic(highest[known], truth[known])
     return model
 
 
-def _fit_vectors(texts: list[str], toxic: np.ndarray, seed: int) -> Model:
+def _fit_vectors(texts: list[str], toxic: np.ndarray, seed: int) -> Model | None:
     buckets, owners, starts = subwords(texts)
     order = np.argsort(owners, kind="stable")
     buckets, owners = buckets[order], owners[order]
+    if not len(owners):
+        return None
     # Equal words become one, with the number of clean and of toxic documents that have them.
     with np.errstate(over="ignore"):
         firsts = np.flatnonzero(np.diff(owners, prepend=-1))
@@ -108,6 +136,8 @@ def _fit_vectors(texts: list[str], toxic: np.ndarray, seed: int) -> Model:
     _, once = np.unique(names ^ (document.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_index=True)
     _, word, counts = np.unique(names[once], return_inverse=True, return_counts=True)
     once = once[counts[word] >= MIN_DOCUMENTS]
+    if not len(once):
+        return None
     _, first, word = np.unique(names[once], return_index=True, return_inverse=True)
     label = toxic[document[once]]
     # Both classes weigh the same in sum.
@@ -129,13 +159,13 @@ def _fit_vectors(texts: list[str], toxic: np.ndarray, seed: int) -> Model:
         shares = np.exp(logits - logits.max(1, keepdims=True))
         errors = shares / shares.sum(1, keepdims=True) * total - seen
         back = errors @ softmax.T / lengths[:, None]
-        slopes = (np.stack([np.bincount(local, back[bags, d], minlength=len(used)) for d in range(DIMENSIONS)], 1) + 0.02 * vectors,
-                  means.T @ errors + 0.02 * softmax, errors.sum(0))
+        slopes = (np.stack([np.bincount(local, back[bags, d], minlength=len(used)) for d in range(DIMENSIONS)], 1) + DECAY * vectors,
+                  means.T @ errors + DECAY * softmax, errors.sum(0))
         for x, slope, (m, v) in zip((vectors, softmax, bias), slopes, moments):
             m += 0.1 * (slope - m)
             v += 0.01 * (slope**2 - v)
             x -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    margins = np.zeros(BUCKETS)
+    margins = np.repeat([0.0, np.nan], BUCKETS)
     margins[used] = vectors @ (softmax[:, 1] - softmax[:, 0])
     return Model(margins, float(bias[1] - bias[0]))
 
@@ -154,7 +184,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     """A model from `docs(doc_id, text)` and `labels(doc_id, toxic)`; rows with a null label or text are ignored.
 
-    At most `documents` texts per class reach the driver, chosen by a hash of their ids.
+    At most `documents` texts per class reach the driver, chosen by a hash of their ids. Without labelled texts of both classes, all
+    texts will score alike (see `fit`).
     """
     place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = docs.where("text is not null").select(F.col("doc_id").alias("_id"), "text")
@@ -162,8 +193,6 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     ids = marks.withColumn("place", place).where(F.col("place") <= documents).select("doc_id", "toxic")
     rows = known.join(F.broadcast(ids), F.col("_id") == F.col("doc_id")).select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["toxic"], row["text"]))
-    if len({row["toxic"] for row in rows}) < 2:
-        raise ValueError("toxicity needs labelled texts of both classes")
     return fit([row["text"] for row in rows], np.array([row["toxic"] for row in rows]))
 
 

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,24 @@ def test_main_text_finds_an_enclosed_article():
     assert main_text.main_text(f"<div>{text * 9}</div><div class=sidebar>{other}</div>") == text * 9
 
 
+def test_main_text_drops_no_part_of_the_article():
+    text = "Plain text of an article that goes on for a good while, well over eighty characters in a single line."
+    page = (f'<article><h2 id="related-work">Related work</h2><p class=search-tips>{text}</p><section id="search-algorithms"><p>{text}</p>'
+            f'</section><section id=search><p>Find it.</p></section><div class="related-posts">More</div><div id=comments>Me too</div></article>')
+    assert main_text.main_text(page) == f"Related work\n{text}\n{text}\nFind it."
+    assert main_text.main_text(f"<p title=Don't>{text}</p><p>Two</p><p id='x'>Three</p>") == f"{text}\nTwo\nThree"
+    links = "<ul>" + "<li><a href=/>Link</a></li>" * 5 + "</ul>"
+    page = f"<body><div><p>{text}</p>{links}<p>The end.</p></div><div>{links}<p>Imprint</p></div>"
+    assert main_text.main_text(page) == "\n".join([text, *["Link"] * 5, "The end."])
+    assert main_text.main_text(f'<p title="open>{text}</p><p>Two') == f"{text}\nTwo"
+
+
+def test_main_text_takes_linear_time():
+    for part in ("<b>", '<a b="x', "<a b='", "</i><b>", "<!--", "<", "<div>x</p>", "<a ", "<head><body>"):
+        short, long = (min(timeit.repeat(lambda: main_text.main_text(part * size), number=1, repeat=3)) for size in (20_000, 80_000))
+        assert long < 10 * short + 0.2, part
+
+
 def test_main_text_keeps_links_of_the_article():
     links = "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(5))
     page = f"""<div><a href=/>Home</a></div><article><h1><a href=/a>Title</a></h1><p>Text.</p><ul>{links}</ul><p>More text.</p>
@@ -283,3 +302,29 @@ def test_empty_tables_give_empty_results(spark):
     assert quality_rules.judge(quality_rules.text_statistics(empty), labels).count() == 0
     mixed = mixing.mix(empty.select("doc_id", F.lit("s").alias("source"), F.lit(1).alias("size"), F.lit(1.0).alias("quality")))
     assert mixed.count() == 0
+
+
+def test_missing_labels_give_a_result_for_every_text(spark):
+    docs = _frame(spark, [(i, t, None, 1) for i, t in [(1, _text(1)), (2, "one two"), *ODD]])
+    labels = lambda rows: spark.createDataFrame(rows, "doc_id long, toxic int")
+    for rows in ([], [(1, 0), (2, 0)], [(1, 1)], [(1, 1), (2, 0)], [(7, None)]):
+        found = toxicity.score(docs, toxicity.train(docs, labels(rows))).collect()
+        assert len(found) == 2 + len(ODD) and all(0 <= r["score"] <= 1 for r in found)
+    for part in (docs, docs.limit(0)):
+        found = language_id.identify(docs, language_id.train(part)).collect()
+        assert len(found) == 2 + len(ODD) and {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
+    models = language_id.train(docs)
+    assert language_id.accept(language_id.identify(docs, models)).where("accepted").isEmpty()
+
+
+def test_toxicity_tells_words_of_harmless_parts_apart():
+    rng = random.Random(9)
+    parts = ["bra", "dol", "fen", "gim", "kur", "lat", "mos", "nip"]
+    words = ["".join(p) for p in itertools.permutations(parts, 3)]
+    rng.shuffle(words)
+    bad, good = words[:4], words[4:]
+    texts = [(rng.choices(good, k=30), 0) for _ in range(600)] + [(rng.choices(good, k=29) + [rng.choice(bad)], 1) for _ in range(300)]
+    model = toxicity.fit([" ".join(t) for t, _ in texts[::2]], np.array([y for _, y in texts[::2]]))
+    scores = toxicity.scores(model, [" ".join(t) for t, _ in texts[1::2]])
+    toxic = np.array([y for _, y in texts[1::2]]) == 1
+    assert (scores[toxic] >= 0.7).mean() > 0.9 and (scores[~toxic] < 0.7).mean() > 0.98
