@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cinedex.operators.ranking import top_k_per_group
+
 UNKNOWN = "und"
 ORDER = 4
 # Labelled documents per language that the models are fitted on.
@@ -32,6 +34,8 @@ ALLOWANCE = 0.25
 LIMIT_TEXTS = 100
 # Cross-entropies are counted in steps of this size.
 STEP = 0.005
+# Characters of text, in sum, that models of one group are fitted on at most.
+SAMPLE_CHARACTERS = 50_000_000
 CHUNK_CHARACTERS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -181,19 +185,31 @@ def cross_entropies(models: Models, texts: list[str | None]) -> tuple[np.ndarray
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, order: int = ORDER) -> Models:
     """Models of every language in `labelled(doc_id, text, lang)`; rows with a null language or text are ignored.
 
-    At most `documents` texts per language reach the driver, chosen by a hash of their ids. Without any labelled text there are no
+    At most `documents` texts per language and SAMPLE_CHARACTERS characters reach the driver, chosen by a hash of their ids. Without any labelled text there are no
     models, and `identify` knows no language.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = labelled.where("lang is not null and text is not null")
-    ids = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= documents).select("doc_id")
-    chosen = known.join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text").collect()
+    chosen = bounded_sample(known.select("doc_id", "lang").distinct(), known.select("doc_id", "lang", "text"), "lang", documents)
+    chosen = chosen.select("lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for row in chosen:
         texts.setdefault(row["lang"], []).append(row["text"])
     return fit(texts, order) if texts else Models([], 1)
 
 
+def bounded_sample(marks: DataFrame, texts: DataFrame, group: str, documents: int, letters: int = SAMPLE_CHARACTERS) -> DataFrame:
+    """The texts of at most `documents` ids of each group in `marks(doc_id, group)`, and of at most `letters` characters in sum.
+
+    Ids are taken in the order of a hash. They are cut in slices first, so no task orders a whole group.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ids = top_k_per_group(marks, [group], order, documents, name="place", salt_key="doc_id").drop("place")
+    keys = [column for column in ids.columns if column in texts.columns]
+    chosen = texts.join(F.broadcast(ids), keys)
+    so_far = Window.partitionBy(group).orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return chosen.withColumn("_sum", F.sum(F.char_length("text")).over(so_far)).where(F.col("_sum") <= letters).drop("_sum")
+
+
 def identify(docs: DataFrame, models: Models) -> DataFrame:
     """The rows of `docs(doc_id, text, ...)` without the text, with lang_pred, score, cross_entropy and letters.
 

@@ -17,9 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from cinedex.llm.language_id import characters
+from cinedex.llm.language_id import bounded_sample, characters
 
 # Labelled documents per class that the model is fitted on.
 TRAINING_DOCUMENTS = 2000
@@ -184,14 +183,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     """A model from `docs(doc_id, text)` and `labels(doc_id, toxic)`; rows with a null label or text are ignored.
 
-    At most `documents` texts per class reach the driver, chosen by a hash of their ids. Without labelled texts of both classes, all
+    At most `documents` texts per class reach the driver (see `bounded_sample`). Without labelled texts of both classes, all
     texts will score alike (see `fit`).
     """
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = docs.where("text is not null").select(F.col("doc_id").alias("_id"), "text")
+    known = docs.where("text is not null").select("doc_id", "text")
     marks = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    ids = marks.withColumn("place", place).where(F.col("place") <= documents).select("doc_id", "toxic")
-    rows = known.join(F.broadcast(ids), F.col("_id") == F.col("doc_id")).select("doc_id", "text", "toxic").collect()
+    rows = bounded_sample(marks, known, "toxic", documents).select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["toxic"], row["text"]))
     return fit([row["text"] for row in rows], np.array([row["toxic"] for row in rows]))
 
