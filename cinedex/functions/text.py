@@ -4,7 +4,8 @@ Words follow Unicode word segmentation (UAX #29) closely enough for alphabetic
 scripts: runs of letters, marks, digits and connectors; a mid-word character
 joins two letters (apostrophes, full stop, colon, middle dot) or two digits
 (comma, semicolon, full stop, apostrophes). So greg's and 3.14 stay whole,
-while sci-fi and N//A split. Han and Hiragana characters are single words.
+while sci-fi and N//A split. Han and Hiragana characters, and letters of Thai, Lao, Khmer and
+Myanmar with their marks, are single words; Katakana runs are words apart from other letters.
 Everything runs inside the JVM: lower-case, regex extraction, then `posexplode`.
 """
 
@@ -18,10 +19,14 @@ _MID_LETTER = r":··՟״‧︓﹕：.‘’․﹒＇．'"
 # Characters joining two digits: UAX #29 MidNum, MidNumLet and Single_Quote.
 _MID_NUM = (r",;;։،؍٬߸⁄︐︔﹐﹔，；"
             r".‘’․﹒＇．'")
-_IDEOGRAPHIC = r"\p{IsHan}\p{IsHiragana}"
+# Scripts written without spaces. A letter of these is a word, with the marks that follow it.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_KATAKANA = r"\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70"
+_ATTACHED = r"[\p{M}\p{Cf}]*"
 WORD_PATTERN = (
-    rf"[{_IDEOGRAPHIC}]"
-    rf"|(?:[\p{{L}}\p{{M}}\p{{Nd}}\p{{Pc}}\p{{Cf}}&&[^{_IDEOGRAPHIC}]]"
+    rf"[{_UNSPACED}&&[\p{{L}}\p{{Nl}}\p{{So}}]]{_ATTACHED}"
+    rf"|(?:[{_KATAKANA}]{_ATTACHED})+"
+    rf"|(?:[\p{{L}}\p{{M}}\p{{Nd}}\p{{Pc}}\p{{Cf}}&&[^{_UNSPACED}{_KATAKANA}]]|\p{{Nd}}"
     rf"|(?<=[\p{{L}}\p{{M}}])[{_MID_LETTER}](?=\p{{L}})"
     rf"|(?<=\p{{Nd}})[{_MID_NUM}](?=\p{{Nd}}))+"
 )

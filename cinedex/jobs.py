@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators import changes as ch
 from cinedex.operators import documents as docs_op
-from cinedex.operators import analysis, batches, cleaning, drift, people, quality, reports, search
+from cinedex.operators import analysis, batches, cleaning, drift, people, quality, reports, search, similar
 from cinedex.operators.ranking import global_position
 from cinedex.plans import requests as request_jobs
 from cinedex.plans import stored_search, sync
@@ -370,18 +370,14 @@ def stopword_filter(spark: SparkSession, path: str) -> DataFrame:
     return analysis.stopword_filter(analysis.corpus_tokens(_valid_docs(spark, path)))
 
 
-def _flat_vocabulary(spark: SparkSession, path: str) -> DataFrame:
-    tokens = analysis.stopword_filter(analysis.corpus_tokens(_valid_docs(spark, path), analysis.FLAT_TEXT_FIELDS))
-    return tokens.select("token").distinct()
-
-
 def english_stems(spark: SparkSession, path: str) -> DataFrame:
-    return analysis.english_stems(_flat_vocabulary(spark, path))
+    """Stems of every token that analysis keeps, names of nested entries included."""
+    tokens = analysis.stopword_filter(analysis.corpus_tokens(_valid_docs(spark, path)))
+    return analysis.english_stems(tokens.select("token").distinct())
 
 
 def russian_stems(spark: SparkSession, path: str) -> DataFrame:
-    en = analysis.english_stems(_flat_vocabulary(spark, path))
-    return analysis.russian_stems(en.select(F.col("term").alias("term_in")).distinct())
+    return analysis.russian_stems(english_stems(spark, path).select(F.col("term").alias("term_in")).distinct())
 
 
 def _postings(spark: SparkSession, path: str, fields=None) -> DataFrame:
@@ -481,6 +477,12 @@ def top_hits(spark: SparkSession, path: str) -> DataFrame:
     return search.top_hits(bm25_ranking(spark, path), 10)
 
 
+def similar_films(spark: SparkSession, path: str) -> DataFrame:
+    """The ten most similar films of every film."""
+    docs, postings = _search_index(spark, path, analysis.FLAT_TEXT_FIELDS)
+    return similar.similar_documents(docs, postings, 10)
+
+
 def fuzzy_people_title_search(spark: SparkSession, path: str) -> DataFrame:
     """Typo-tolerant 'anbelsbael' (a swapped pair) over names, title, description and genres; best ten."""
     _, postings = _search_index(spark, path, PEOPLE_TITLE_FIELDS)

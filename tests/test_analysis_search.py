@@ -18,6 +18,8 @@ def test_word_segmentation(spark):
     assert tokens_of(spark, "Новые ФИЛЬМЫ, e.g. U.S.A!") == ["новые", "фильмы", "e.g", "u.s.a"]
     assert tokens_of(spark, "1,000,000 a_b ___ ") == ["1,000,000", "a_b"]
     assert tokens_of(spark, None) == []
+    assert tokens_of(spark, "ABCカタカナー日本 ひら3") == ["abc", "カタカナー", "日", "本", "ひ", "ら", "3"]
+    assert tokens_of(spark, "สวัสดี ๑๒ ລາວ") == ["ส", "วั", "ส", "ดี", "๑๒", "ລ", "າ", "ວ"]
     long = "x" * 600
     assert tokens_of(spark, long) == ["x" * 255, "x" * 255, "x" * 90]
 
