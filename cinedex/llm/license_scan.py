@@ -81,15 +81,37 @@ TEXTS = {
            "the Software, and to permit persons to whom the Software is furnished to do so",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
            "granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met",
+    "BSD-2-Clause": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+                    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                    "the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "BSD-3-Clause": "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+                    "specific prior written permission",
+}
+# Licenses whose text begins with that of others. Found shortly after these, they stand for both.
+EXTENDS = {"BSD-2-Clause": ("BSD",), "BSD-3-Clause": ("BSD-2-Clause", "BSD")}
+# Words between the parts of one license at most.
+PART_GAP = 40
+# Title lines of whole license texts.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
 }
 
 
 def notice_templates() -> list[tuple[str, str]]:
     """(license, text) of all built-in templates: each verb with each name, file headers, and the longer texts."""
     return [(key, f"{verb} {name}") for key, names in NAMES.items() for name in names for verb in VERBS] + [
-        *HEADERS, *TEXTS.items()]
+        *HEADERS, *TEXTS.items(), *TITLES.items()]
 
 
 _ID = r"\(*[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?\)*"
@@ -181,6 +203,7 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, contai
                     found = (share, -start, min(int(inside[-1] - inside[0]) + SHINGLE, int(bounds[document + 1] - bounds[document])), template)
                     key = (document, names[template])
                     best[key] = max(best.get(key, found), found)
+            _join_parts(best)
             keys = sorted(key for key in best if not _outdone(key, best, sets))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array([d for d, _ in keys], pa.int64())), pa.array([n for _, n in keys], pa.string()),
@@ -195,6 +218,18 @@ def _spdx_rows(texts: pa.Array) -> list[int]:
     return np.flatnonzero(pc.fill_null(pc.match_substring(texts, "SPDX-License-Identifier:", ignore_case=True), False)).tolist()
 
 
+def _join_parts(best: dict[tuple[int, str], tuple[float, int, int, int]]) -> None:
+    """Let a license that extends another one stand for it, with the words of both, if it follows closely."""
+    for document, name in sorted(best, reverse=True):
+        for part in EXTENDS.get(name, ()):
+            if (document, part) in best and (document, name) in best:
+                share, negative, size, template = best[document, name]
+                _, first, length, _ = best[document, part]
+                if 0 <= first - negative <= length + PART_GAP:
+                    best[document, name] = share, first, first - negative + size, template
+                    del best[document, part]
+
+
 def _outdone(key: tuple[int, str], best: dict[tuple[int, str], tuple[float, int, int, int]], sets: list[np.ndarray]) -> bool:
     """Whether another license fits a part of the same words better, or as well with a template that includes this one.
 

@@ -14,8 +14,10 @@ from pyspark.sql import Window
 
 from cinedex.session import materialize
 
-# Slices of the waiting times for which running totals are kept, per source.
+# Slices of the waiting times for which running totals are kept, per source. They are equally wide in the logarithm of the time,
+# from -LOGARITHM to LOGARITHM: whatever the weight, at most 0.3 % of the documents that have it fall into one.
 SLICES = 4096
+LOGARITHM = 12.0
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,6 +58,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budge
         F.coalesce(F.least(limit.cast("double"), F.col("final") * F.col("weight")), limit.cast("double")).alias("target"))
 
 
+def waiting_time(key: str = "doc_id", seed: int = 17) -> Column:
+    """The exponential draw of a row of (key, size, quality), divided by its weight."""
+    draw = (F.pmod(F.xxhash64(F.lit(seed), key, "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return -F.log(draw) / F.greatest(F.coalesce("quality", F.lit(0.0)), F.lit(1e-3))
+
+
+def waiting_slice(key: str = "doc_id", seed: int = 17) -> Column:
+    """The slice of a row's waiting time, from 0; it never decreases with the time."""
+    place = F.floor((F.log(waiting_time(key, seed)) / LOGARITHM + 1) * (SLICES / 2))
+    return F.greatest(F.lit(0), F.least(place, F.lit(SLICES - 1))).cast("int")
+
+
 def mix(docs: DataFrame, key: str = "doc_id", seed: int = 17, **shares) -> DataFrame:
     """Add source_size, target and copies (how often to take the row) to `docs(key, source, size, quality)`.
 
@@ -65,12 +79,7 @@ def mix(docs: DataFrame, key: str = "doc_id", seed: int = 17, **shares) -> DataF
     the smallest weight. Documents without tokens are taken with every complete epoch, once at least.
     Waiting times depend on the seed, key and size alone, so reruns agree.
     """
-    draw = (F.pmod(F.xxhash64(F.lit(seed), key, "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weight = F.greatest(F.coalesce("quality", F.lit(0.0)), F.lit(1e-3))
-    wait = -F.log(draw) / weight
-    # 1 - exp(-wait) is even for weight 1 and never decreases with the waiting time.
-    docs = docs.withColumn("_wait", wait).withColumn(
-        "_slice", F.least(F.floor((1 - F.exp(-wait)) * SLICES), F.lit(SLICES - 1)).cast("int"))
+    docs = docs.withColumn("_wait", waiting_time(key, seed)).withColumn("_slice", waiting_slice(key, seed))
     rank = materialize(docs.select(F.col(key).alias("_key"), "source", "size", "_wait", "_slice"))
     slices = materialize(rank.groupBy("source", "_slice").agg(F.sum("size").alias("tokens")))
     targets = source_targets(slices.groupBy("source").agg(F.sum("tokens").alias("source_size")), **shares)

@@ -156,6 +156,31 @@ def test_file_headers_and_versions_are_told_apart(spark):
     assert [(r["first_word"], r["n_words"]) for r in found if r["license"] == "MIT"] == [(0, 4)]
 
 
+def test_license_texts_are_told_apart(spark):
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+               "following conditions are met:\n")
+    two = opening + ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+                     "disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                     "and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    three = two + ("3. Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote products "
+                   "derived from this software without specific prior written permission.\n")
+    cases = [(two, {"BSD-2-Clause"}), (three, {"BSD-3-Clause"}), (opening, {"BSD"}), (f"{three}{_text(3, 80)}\n{two}", {"BSD-3-Clause"}),
+             ("Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS", {"Apache-2.0"}),
+             ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n Copyright", {"GPL-3.0"}),
+             ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n Copyright", {"LGPL-2.1"}),
+             ("Mozilla Public License Version 2.0\n====\n1. Definitions\n", {"MPL-2.0"})]
+    found = license_scan.scan(_frame(spark, [(i, text, None, 1) for i, (text, _) in enumerate(cases)])).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(cases))] == [names for _, names in cases]
+    assert [(r["first_word"], r["n_words"]) for r in found if r["doc_id"] == 1] == [(0, len(re.findall(r"\w+", three)))]
+
+
+def test_no_slice_of_a_source_is_hot(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(1).alias("size"),
+                                       F.element_at(F.array(*map(F.lit, (0.001, 0.1, 1.0))), (F.col("id") % 3 + 1).cast("int")).alias("quality"))
+    waits = docs.select("quality", mixing.waiting_slice("doc_id").alias("slice"))
+    assert waits.groupBy("quality", "slice").count().agg(F.max("count")).first()[0] < 200_000 / 3 * 0.004
+
+
 def test_main_text_keeps_the_article():
     page = """<html><head><title>T</title><script>if (a < b) { "</p>" }</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies on this site to make it better for everybody who visits.</div>
