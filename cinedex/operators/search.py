@@ -31,6 +31,8 @@ from cinedex.session import materialize
 K1 = 1.2
 B = 0.75
 MAX_EXPANSIONS = 50
+# Up to so many fuzzy query terms are compared with the vocabulary directly; more are joined with it by deletion variants.
+DIRECT_TERMS = 64
 
 CLAUSES = T.StructType([
     T.StructField("qkey", T.StringType()),
@@ -110,6 +112,9 @@ def fuzzy_candidates(qterms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     `vocabulary` holds (field, term).
     """
     q = qterms.select("qkey", "field", "qterm", allowed_edits(F.col("qterm")).alias("k"))
+    few = q.limit(DIRECT_TERMS + 1).collect()
+    if 0 < len(few) <= DIRECT_TERMS:
+        return _within_allowance(materialize(_compared_directly(few, vocabulary)))
     qv = deletion_variants(q, "qterm", F.col("k")).select("qkey", "field", "qterm", "k", "variant")
     # Only terms whose length is within some query term's allowance can match: at most a row per field and length.
     lengths = q.select("field", F.explode(F.sequence(F.char_length("qterm") - F.col("k"), F.char_length("qterm") + F.col("k")))
@@ -125,8 +130,26 @@ def fuzzy_candidates(qterms: DataFrame, vocabulary: DataFrame) -> DataFrame:
              .where((F.col("dv") <= F.col("k"))
                     & (F.abs(F.char_length("term") - F.char_length("qterm")) <= F.col("k")))
              .select("qkey", "field", "qterm", "k", "term").distinct())
-    # Candidates are read twice below; materialize them once (they are few: pruned by deletion variants).
-    cands = materialize(cands)
+    return _within_allowance(materialize(cands))
+
+
+def _compared_directly(few: list, vocabulary: DataFrame) -> DataFrame:
+    """Candidates for a handful of query terms: every vocabulary term is compared with those of fitting length.
+
+    A swap counts as two edits here, so twice the allowance lets no candidate slip; the exact distance follows.
+    """
+    asked = F.array(*[F.struct(*[F.lit(row[c]).alias(c) for c in ("qkey", "field", "qterm", "k")]) for row in few])
+
+    def fits(q):
+        return ((q["field"] == F.col("field")) & (F.abs(F.char_length(q["qterm"]) - F.char_length("term")) <= q["k"])
+                & F.levenshtein(q["qterm"], F.col("term"), 4).between(0, 2 * q["k"]))
+
+    found = vocabulary.select("term", F.explode(F.filter(asked, fits)).alias("q"))
+    return found.select("q.qkey", "q.field", "q.qterm", "q.k", "term").distinct()
+
+
+def _within_allowance(cands: DataFrame) -> DataFrame:
+    """Stored candidates with their exact distance, where it is allowed."""
     pairs = cands.select("qterm", "term").distinct()
     scored = pairs.select("qterm", "term", osa_distance_udf("qterm", "term").alias("edits"))
     return cands.join(scored, ["qterm", "term"]).where(F.col("edits") <= F.col("k"))

@@ -130,3 +130,15 @@ def test_clauses_must_meet_in_one_entry(spark):
     assert both.keys() == {"f1"} and both["f1"][1] == 1 and both == match("greg", "camp")
     assert match("greg", "greg")["f2"][0] == pytest.approx(2 * match("greg")["f2"][0])
     assert match("greg", "...") == {} and match("stone", "ann") == {}
+
+
+def test_few_and_many_fuzzy_terms_find_the_same(spark, monkeypatch):
+    vocabulary = spark.createDataFrame([("title", t) for t in (
+        "camp", "cmap", "acmp", "lamp", "amp", "cramps", "summer", "smumer", "smumre", "sumer", "mmuser", "xx", "xy", "", "лампа")], "field string, term string")
+    asked = spark.createDataFrame([("q", "title", t) for t in ("camp", "summer", "xx", "лмапа", "summre")] + [("r", "other", "camp")],
+                                  "qkey string, field string, qterm string")
+    find = lambda: {tuple(r) for r in search.fuzzy_expansions(asked, vocabulary).collect()}
+    direct = find()
+    monkeypatch.setattr(search, "DIRECT_TERMS", 0)
+    assert direct == find()
+    assert ("q", "title", "summer", "smumre", 2) in direct and ("q", "title", "camp", "cmap", 1) in direct
