@@ -3,7 +3,7 @@
 Documents are dealt into groups by a hash of their id. A group sends each of its distinct n-grams once, with its
 count, to the partition that holds that range of n-gram hashes. The partition is one piece of the n-gram count
 table: it adds up the counts of all groups and returns the totals, in the order they were asked for. Each group then
-joins the totals to its documents' n-grams and sums their scores per document.
+joins the totals to its documents' n-grams, takes off what each document has counted itself, and sums the scores.
 
 Hashes travel sorted, as compressed differences, so an n-gram costs about five bytes. However frequent a word is, it
 travels once per group, so no partition receives more than its share.
@@ -22,8 +22,6 @@ from cinedex.llm.words import mix, word_hashes
 
 ORDER = 3
 BACKOFF = 0.4
-# N-grams of two words and more that occur less often in the corpus count as unseen.
-LEAST_COUNT = 2
 GROUP_BYTES = 4 << 20
 # Bytes of text whose n-grams one piece of the count table holds.
 PIECE_BYTES = 16 << 20
@@ -32,8 +30,9 @@ PIECE_BYTES = 16 << 20
 def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every row of `docs(doc_id, text)`.
 
-    A word's score is its share of what follows the words before it in the corpus. If the n-gram is unseen, it is the
-    score with one word less before it, times 0.4. log_score is the sum of their natural logarithms over the whole
+    A word's score is its share of what follows the words before it in all other documents. If none of them has the
+    n-gram, it is the score with one word less before it, times 0.4; a word that none has scores 0.4 times the share of
+    a word found once. A document never vouches for itself, but copies of it do. log_score is the sum of their natural logarithms over the whole
     text, mean_log_score the mean per word. Words are lower-cased and have no punctuation. Null, empty and wordless
     texts have 0 words, a sum of 0 and a null mean. Rows that repeat a doc_id are each scored and counted. Other columns
     are ignored, and an empty table gives an empty result.
@@ -72,19 +71,23 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         totals = np.concatenate([np.empty(0, np.uint64), *(_unpack(t.as_py()) for t in answers["totals"])]).astype(float)
         grams = _grams(words, bounds, order, bits)
         _, places = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.split(totals[places], np.cumsum([len(g) for g in grams])[:-1])
-        place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-        logs = np.log(counts[0] / tokens)
+        lengths = np.diff(bounds)
+        place, owner = np.arange(len(words)) - np.repeat(bounds[:-1], lengths), np.repeat(np.arange(len(lengths)), lengths)
+        owners = np.concatenate([owner[place >= n] for n in range(order)])
+        _, mine, own = np.unique(places * len(lengths) + owners, return_inverse=True, return_counts=True)
+        counts = np.split(totals[places] - own[mine], np.cumsum([len(g) for g in grams])[:-1])
+        others = np.maximum(1, tokens - lengths)[owner]
+        logs = np.log(np.where(counts[0] > 0, counts[0], BACKOFF) / others)
         below = counts[0]
         for n in range(2, order + 1):
             at = np.flatnonzero(place >= n - 1)  # where n words end
-            context = below[at - 1]
-            seen = counts[n - 1] >= LEAST_COUNT
-            logs[at] = np.where(seen, np.log(counts[n - 1] / context), logs[at] + np.log(BACKOFF))
+            seen = counts[n - 1] > 0
+            known = at[seen]
+            logs[at[~seen]] += np.log(BACKOFF)
+            logs[known] = np.log(counts[n - 1][seen] / below[known - 1])
             below = np.zeros(len(words))
             below[at] = counts[n - 1]
         sums = np.diff(np.append(0, np.cumsum(logs))[bounds])
-        lengths = np.diff(bounds)
         means = pa.array(np.divide(sums, lengths, out=np.zeros(len(sums)), where=lengths > 0), mask=lengths == 0)
         return pa.table([rows["doc_id"], pa.array(lengths), pa.array(np.where(lengths > 0, sums, 0.0)), means],
                         ["doc_id", "n_words", "log_score", "mean_log_score"])

@@ -72,17 +72,19 @@ def test_slices_of_a_block_find_the_same_groups(spark, corpus, monkeypatch):
 
 def test_backoff_scores_equal_brute_force(spark, corpus):
     texts = [re.findall(r"[a-z0-9]+", (t or "").lower()) for _, t, *_ in corpus]
-    counts = Counter(tuple(w[i:i + n]) for w in texts for n in (1, 2, 3) for i in range(len(w) - n + 1))
-    total = sum(map(len, texts))
-
-    def score(words, i):
-        for back, n in enumerate((3, 2)):
-            gram = tuple(words[i - n + 1:i + 1])
-            if i >= n - 1 and counts[gram] >= 2:
-                return 0.4 ** (back - (2 - min(i, 2))) * counts[gram] / counts[gram[:-1]]
-        return 0.4 ** min(i, 2) * counts[words[i],] / total
-
-    expected = sorted((i, len(w), round(sum(math.log(score(w, k)) for k in range(len(w))), 5)) for (i, *_), w in zip(corpus, texts))
+    grams = [Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for w in texts]
+    counts, total = sum(grams, Counter()), sum(map(len, texts))
+
+    def score(words, own, i, n):
+        """Score of word i after the n - 1 words before it, by what the other documents hold."""
+        gram = tuple(words[i - n + 1:i + 1])
+        among = counts[gram[:-1]] - own[gram[:-1]] if n > 1 else total - len(words)
+        if counts[gram] > own[gram]:
+            return (counts[gram] - own[gram]) / among
+        return 0.4 * score(words, own, i, n - 1) if n > 1 else 0.4 / among
+
+    expected = sorted((i, len(w), round(sum(math.log(score(w, own, k, min(3, k + 1))) for k in range(len(w))), 5))
+                      for (i, *_), w, own in zip(corpus, texts, grams))
     found = backoff_scores.backoff_scores(_frame(spark, corpus)).collect()
     assert sorted((r["doc_id"], r["n_words"], round(r["log_score"], 5)) for r in found) == expected
     assert all((r["mean_log_score"] is None) == (r["n_words"] == 0) for r in found)
@@ -128,6 +130,33 @@ def test_benchmark_items_are_found_whole_and_changed(spark, corpus):
     assert {r["doc_id"]: round(r["similarity"], 3) for r in found} == {1: 1.0, 2: round(41 / 51, 3)}
 
 
+def test_benchmark_matches_equal_brute_force(spark):
+    """All items share their first ten words, and one is a changed copy of another."""
+    opening = _text("opening", 10)
+    items = {i: f"{opening} {_text(800 + i, 20 + i)}" for i in range(12)}
+    items[12] = items[11].rsplit(" ", 1)[0] + " other"
+    rows = []
+    for i, item in items.items():
+        words = item.split()
+        rows += [(10 * i, f"{_text(i, 40)} {item} {_text(i + 50, 30)}"), (10 * i + 1, " ".join(words[:-3])),
+                 (10 * i + 2, " ".join(words[:15] + ["new"] + words[15:])), (10 * i + 3, f"{opening} {_text(i + 90, 30)}")]
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+
+    def best(text, item):
+        held, wanted = shingles(text), shingles(item)
+        shared = [((Counter(window) & Counter(wanted)).total(), len(window)) for window in (
+            held[k:k + len(wanted)] for k in range(len(held)))]
+        return max(both / (size + len(wanted) - both) for both, size in shared)
+
+    expected = {(d, i): round(best(t, item), 6) for d, t in rows for i, item in items.items() if best(t, item) >= 0.8}
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 6) for r in found.collect()} == expected
+
+
 def test_licenses_are_found_with_their_place(spark, corpus):
     rows = [*corpus, (1, f"{_text(1)}\nReleased under the MIT License.\n{_text(2)}", "en", 1),
             (2, "This work is licensed under the GNU General Public License, version 3.", "en", 1)]
