@@ -28,7 +28,7 @@ def word_count(text: str = "text") -> Column:
 def text_quality(text: str = "text") -> Column:
     """A weight from 0.1 to 1: the share of the text's bytes outside runs of digits and symbols."""
     odd = F.length(F.regexp_replace(F.col(text), r"[^!-@\[-`{-~]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 1 - odd / F.length(text)), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), 1 - F.try_divide(odd, F.length(text))), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget: float = 1.0,

@@ -331,6 +331,11 @@ def test_targets_share_the_excess_by_weight(spark):
     assert found == {"a": 30.0, "b": 300.0, "c": 0.0, None: 780.0}
 
 
+def test_empty_texts_have_the_smallest_quality(spark):
+    texts = spark.createDataFrame([("",), (None,), ("word",), ("1234",)], "text string")
+    assert [r["q"] for r in texts.select(mixing.text_quality().alias("q")).collect()] == [0.1, 0.1, 1.0, 0.1]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "abc"[i % 3] if i % 7 else None, 50 + i % 90, 1.0 if i % 2 else 0.5) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
