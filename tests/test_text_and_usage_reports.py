@@ -40,6 +40,20 @@ def test_term_and_field_statistics(index):
     assert _rows(analysis.distinct_terms_estimate(index[1]).where("field = 'title'")) == [("title", 6, 4)]
 
 
+def _plan(df, capfd):
+    capfd.readouterr()
+    df.explain()
+    return capfd.readouterr().out
+
+
+def test_postings_count_terms_without_a_shuffle(spark, capfd):
+    docs = spark.createDataFrame([("a", "Lamps and a lamp", [("1", "Lamps Lamp lamps")]), ("b", None, [])],
+                                 "id string, title string, actors array<struct<id: string, name: string>>")
+    postings = analysis.term_postings(docs, ["title", "actors.name"], materialize=False)
+    assert _rows(postings) == [("actors.name", "lamp", "a", 0, 1, 3), ("actors.name", "lamps", "a", 0, 2, 3), ("title", "lamp", "a", 0, 2, 2)]
+    assert "Exchange" not in _plan(postings, capfd)
+
+
 def test_all_clauses_must_match_and_scores_add(spark, index):
     clauses = [("title", "camp"), ("description", "friends")]
     single = [search.bm25_ranking(spark, index[1], *clause).first()["score"] for clause in clauses]
