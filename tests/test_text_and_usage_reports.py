@@ -58,7 +58,7 @@ def test_units_are_counted_from_few_rows(spark, index, capfd):
     """Document ids are not sent through an exchange to count units; thirds add up to whole units."""
     rows = [("title", term, str(i), 0, 1, 3) for i in range(1000) for term in "abc"] + [("title", "d", "x", 0, 5, 5)]
     postings = spark.createDataFrame(rows, "field string, term string, id string, element int, tf int, length int")
-    for report, expected in ((analysis.field_statistics, ("title", 1001, 3005 / 1001)), ):
+    for report, expected in ((analysis.field_statistics, ("title", 1001, 3005 / 1001)), (analysis.distinct_terms_estimate, ("title", 4, 1001))):
         assert _rows(report(postings)) == [expected]
         assert not any("Exchange" in line and " id#" in line for line in _plan(report(index[1]), capfd).splitlines())
 
