@@ -6,6 +6,7 @@ import json
 import pytest
 
 from cinedex.operators import analysis, reports, search
+from cinedex.operators.joins import bounded_broadcast
 from cinedex.operators.quality import valid_documents
 from cinedex.plans.export import bulk_actions
 from cinedex.plans.requests import popular_query_terms
@@ -63,6 +64,11 @@ def test_units_are_counted_from_few_rows(spark, index, capfd):
         assert not any("Exchange" in line and " id#" in line for line in _plan(report(index[1]), capfd).splitlines())
 
 
+def test_large_sides_are_not_sent_to_the_driver(spark):
+    rows = spark.range(300_000)
+    assert bounded_broadcast(rows) is rows
+
+
 def test_all_clauses_must_match_and_scores_add(spark, index):
     clauses = [("title", "camp"), ("description", "friends")]
     single = [search.bm25_ranking(spark, index[1], *clause).first()["score"] for clause in clauses]
