@@ -94,6 +94,20 @@ def test_catch_up_drains_in_bounded_cycles(spark):
     assert store.cursor_values()["person_data"] == day(5)
 
 
+def test_catch_up_builds_the_films_of_many_cycles_in_one_job(spark, monkeypatch):
+    built = []
+    checked = sync.checked_documents
+    monkeypatch.setattr(sync, "checked_documents", lambda *args, **named: built.append(1) or checked(*args, **named))
+    store = DocumentStore(spark, new_workspace(spark, "test-catch-once")).bootstrap()
+    store.seed(None, {})
+    first, cycles = sync.catch_up(catalogue(spark), store, batch_size=1)
+    assert cycles == 3 and len(built) == 1
+    # By cycle: films of day 1, 2, 3; those of people of day 1, 2 and 5; those of genres of day 1 and 4.
+    assert [ids(store.cycle_documents(first + i)) for i in range(cycles)] == [["f1", "f2", "f3"], ["f1", "f2", "f3"], ["f4"]]
+    moved = store._records().where(f"feed = 'film_work_data' and cycle >= {first}").orderBy("cycle").collect()
+    assert [(r["cycle"], r["updated_at"]) for r in moved] == [(first + i, day(1 + i)) for i in range(3)]
+
+
 def test_lookback_returns_a_superset(spark):
     cat = catalogue(spark)
     plain = ch.affected_films(cat, {"film_work_data": day(2), "person_data": day(5), "genre_data": day(4)})
