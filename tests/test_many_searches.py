@@ -52,3 +52,12 @@ def test_only_the_best_hits_of_each_slice_are_ranked(spark, postings, small_cell
         assert got[q] == [(id_, round(score, 9), len(best[q])) for id_, score in first]
     slices = -(-len(held) // 100)
     assert ranked[0] <= 40 * 3 * slices < sum(map(len, best.values()))
+
+
+def test_equal_rounded_scores_are_ordered_by_id(spark, small_cells):
+    rows = [("title", "camp", f"d{i}", 0, 1.0 + i * 1e-9) for i in range(9)]
+    postings = spark.createDataFrame(rows, "field string, term string, id string, element int, impact double")
+    terms = spark.createDataFrame([(1, "title", "camp", 1.0)], "qkey long, field string, term string, weight double")
+    sizes = spark.createDataFrame([(1, 2)], "qkey long, k int")
+    hits = many_searches.best_hits(terms, postings, sizes, digits=6).orderBy("position").collect()
+    assert [tuple(h) for h in hits] == [(1, "d0", 1.0, 1, 9), (1, "d1", 1.0, 2, 9)]
