@@ -61,3 +61,10 @@ def test_equal_rounded_scores_are_ordered_by_id(spark, small_cells):
     sizes = spark.createDataFrame([(1, 2)], "qkey long, k int")
     hits = many_searches.best_hits(terms, postings, sizes, digits=6).orderBy("position").collect()
     assert [tuple(h) for h in hits] == [(1, "d0", 1.0, 1, 9), (1, "d1", 1.0, 2, 9)]
+
+
+def test_hits_of_two_sides_are_counted_by_document(spark, postings, small_cells):
+    terms = spark.createDataFrame([(q, "title", w) for q, w in enumerate(WORDS)] + [(0, "title", "snow")],
+                                  "qkey long, field string, term string")
+    got = many_searches.compare_hits((terms, postings.where("id < 'd100'")), (terms, postings.where("id >= 'd050'"))).collect()
+    assert {r["qkey"]: tuple(r)[1:] for r in got} == {0: (100, 100, 50, 50), 1: (50, 50, 25, 25), 2: (34, 33, 17, 16), 3: (25, 25, 13, 13)}
