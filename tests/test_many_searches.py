@@ -63,8 +63,23 @@ def test_equal_rounded_scores_are_ordered_by_id(spark, small_cells):
     assert [tuple(h) for h in hits] == [(1, "d0", 1.0, 1, 9), (1, "d1", 1.0, 2, 9)]
 
 
-def test_hits_of_two_sides_are_counted_by_document(spark, postings, small_cells):
+def test_hits_of_two_sides_are_countedby_document(spark, postings, small_cells):
     terms = spark.createDataFrame([(q, "title", w) for q, w in enumerate(WORDS)] + [(0, "title", "snow")],
                                   "qkey long, field string, term string")
     got = many_searches.compare_hits((terms, postings.where("id < 'd100'")), (terms, postings.where("id >= 'd050'"))).collect()
     assert {r["qkey"]: tuple(r)[1:] for r in got} == {0: (100, 100, 50, 50), 1: (50, 50, 25, 25), 2: (34, 33, 17, 16), 3: (25, 25, 13, 13)}
+
+
+def test_many_postings_are_sent_once():
+    slices, blocks = many_searches._cells(postings=7_600_000, terms=400_000, busy=24)
+    assert blocks == 1 and slices >= 24
+    assert many_searches._cells(postings=40_000, terms=400_000, busy=24) == (1, 20)
+
+
+def test_a_document_is_sent_as_one_row(spark):
+    rows = [(f"d{i}", t, 0.5 * t) for i in range(3) for t in range(100)]
+    held = spark.createDataFrame(rows, "id string, t long, impact double").coalesce(1)
+    packed = many_searches.by_document(held)
+    assert packed.count() == 3
+    flat = many_searches._flat(packed.toArrow())
+    assert sorted(tuple(r.values()) for r in flat.to_pylist()) == rows
