@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators import analysis
 from cinedex.operators.quality import valid_documents
+from cinedex.plans import suggest
 from cinedex.plans.suggest import suggest_genres
 from golden import catalogue, day
 
@@ -31,3 +32,15 @@ def test_held_out_films_get_their_genre_back(spark):
     assert set(predicted) == set(held_out)
     accuracy = sum(predicted[f] == g for f, g in held_out.items()) / len(held_out)
     assert accuracy >= 0.75
+
+
+def test_widespread_and_rare_features_score_alike(spark, monkeypatch):
+    docs = valid_documents(catalogue(spark, genre_links=[("f1", "g1"), ("f2", "g3")]))
+    postings = analysis.term_postings(docs, ["title", "description"])
+    features = suggest.film_features(docs, postings)
+    assert features.count() < postings.count()  # terms of a film travel together
+    expected = sorted(map(tuple, suggest_genres(docs, postings, 2).collect()))
+    monkeypatch.setattr(suggest, "FEATURE_LIMIT", 0)
+    monkeypatch.setattr(suggest, "WIDESPREAD", 2)
+    got = sorted(map(tuple, suggest_genres(docs, postings, 2).collect()))
+    assert expected and [(*r[:3], round(r[3], 9), r[4]) for r in got] == [(*r[:3], round(r[3], 9), r[4]) for r in expected]
